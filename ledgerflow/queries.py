@@ -10,11 +10,23 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow import settings
-from ledgerflow.operators import cleaning, normalization, quality, reports, sketches
+from ledgerflow.operators import (
+    cleaning,
+    faults,
+    normalization,
+    quality,
+    reports,
+    scoring,
+    sketches,
+)
+from ledgerflow.plans import jobs
 from ledgerflow.schema import conform_to_fact
-from ledgerflow.sources.tables import fact_rows, raw_lines, staged_rows
+from ledgerflow.session import work_path
+from ledgerflow.sources import landing
+from ledgerflow.sources.tables import fact_rows, landing_lines, raw_lines, staged_rows
 
 # Run time stamped on cleaned rows when the caller gives none, so reruns agree.
 DEFAULT_RUN_TS = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -179,3 +191,88 @@ def approx_merchant_heavy_hitters(
     spark: SparkSession, root: str, share: float = 0.01
 ) -> DataFrame:
     return sketches.merchant_heavy_hitters(cleaned_transactions(spark, root), share)
+
+
+# Landed CSV files ------------------------------------------------------------------------
+
+
+def landing_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return landing.landing_csv_ingest(landing_lines(spark, root))
+
+
+def landing_bad_lines(spark: SparkSession, root: str) -> DataFrame:
+    return landing.landing_bad_lines(landing_lines(spark, root))
+
+
+def validate_schema(spark: SparkSession, root: str) -> DataFrame:
+    return landing.validate_headers(landing_lines(spark, root))
+
+
+def csv_scan(spark: SparkSession, root: str, file_name: str | None = None) -> DataFrame:
+    """One landed file; by default the first file name in sort order."""
+    lines = landing_lines(spark, root)
+    if file_name is None:
+        file_name = lines.agg(F.min("file_name")).first()[0]
+    return landing.csv_scan(lines, file_name)
+
+
+def run_date_scan(spark: SparkSession, root: str, run_date: dt.date | None = None) -> DataFrame:
+    """Every landed file of one run date; by default the latest run date."""
+    lines = landing_lines(spark, root)
+    if run_date is None:
+        run_date = lines.agg(F.max("batch_date")).first()[0]
+    return landing.run_date_scan(lines, run_date)
+
+
+# Maintenance and testing aids ---------------------------------------------------------------
+
+
+def inject_faults(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    return faults.inject_faults(fact_rows(spark, root), seed=seed)
+
+
+def suspicious_transaction_scoring(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.suspicious_transaction_scoring(fact_rows(spark, root))
+
+
+# Jobs that write their outputs below the cluster's shared folder ----------------------------
+
+
+def clean_transactions(
+    spark: SparkSession,
+    root: str,
+    run_ts: dt.datetime = DEFAULT_RUN_TS,
+    staged_path: str | None = None,
+) -> DataFrame:
+    """Clean all raw lines, stage them as CSV, and return the staged rows read back."""
+    staged_path = staged_path or f"{work_path(spark, 'staged')}/txn_clean"
+    jobs.clean_transactions_job(spark, raw_lines(spark, root), staged_path, run_ts)
+    return jobs.read_staged_csv(spark, staged_path)
+
+
+def daily_batch_job(
+    spark: SparkSession,
+    root: str,
+    run_date: dt.date | None = None,
+    run_ts: dt.datetime = DEFAULT_RUN_TS,
+    output_root: str | None = None,
+) -> DataFrame:
+    """Clean one run date (by default the latest) into its folder; return the written rows."""
+    raw = raw_lines(spark, root)
+    if run_date is None:
+        run_date = raw.agg(F.max("batch_date")).first()[0]
+    output_root = output_root or work_path(spark, "processed")
+    result = jobs.daily_batch_job(spark, raw, run_date, output_root, run_ts)
+    return jobs.read_run_output(spark, result.path)
+
+
+def report_job(
+    spark: SparkSession,
+    root: str,
+    run_date: dt.date | None = None,
+    report_dir: str | None = None,
+) -> DataFrame:
+    """Write the three dated report files; return one row per file written."""
+    report_dir = report_dir or work_path(spark, "reports")
+    result = jobs.report_job(spark, fact_rows(spark, root), report_dir, run_date)
+    return spark.createDataFrame(result.files, jobs.REPORT_LIST_SCHEMA)
