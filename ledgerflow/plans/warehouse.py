@@ -173,7 +173,7 @@ def replace_date(
     create_fact_table(spark, table)
     work = work or work_path(spark, "reload")
     try:
-        rows = _stage(conform_to_fact(batch), f"{work}/batch")
+        rows = _stage(conform_to_fact(batch, blank_as_null=False), f"{work}/batch")
         current = read_fact_table(spark, table)
         on_date = F.col("date") == F.lit(run_date)
         affected = _partitions(rows) | _partitions(current.where(on_date))
@@ -189,7 +189,7 @@ def replace_date(
 def append_rows(spark: SparkSession, table: str, batch: DataFrame) -> int:
     """Append ``batch`` to the table's year and month partitions, replacing nothing."""
     create_fact_table(spark, table)
-    conform_to_fact(batch).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(table)
+    conform_to_fact(batch, blank_as_null=False).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(table)
     return table_row_count(spark, table)
 
 

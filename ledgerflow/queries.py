@@ -23,7 +23,7 @@ from ledgerflow.operators import (
     sketches,
 )
 from ledgerflow.plans import jobs
-from ledgerflow.schema import conform_to_fact
+from ledgerflow import schema
 from ledgerflow.session import work_path
 from ledgerflow.sources import landing
 from ledgerflow.sources.tables import fact_rows, landing_lines, raw_lines, staged_rows
@@ -76,8 +76,8 @@ def cleaned_transactions(
     return cleaning.clean_transactions(raw_lines(spark, root), run_ts=run_ts)
 
 
-def conform_staged(spark: SparkSession, root: str) -> DataFrame:
-    return conform_to_fact(staged_rows(spark, root))
+def conform_to_fact(spark: SparkSession, root: str) -> DataFrame:
+    return schema.conform_to_fact(staged_rows(spark, root))
 
 
 # Lookup tables of raw texts ----------------------------------------------------------

@@ -14,7 +14,7 @@ from importlib import resources
 
 def _scan() -> dict[str, str]:
     found = {}
-    for package in ("ledgerflow.operators", "ledgerflow.sources", "ledgerflow.plans"):
+    for package in ("ledgerflow", "ledgerflow.operators", "ledgerflow.sources", "ledgerflow.plans"):
         for entry in resources.files(package).iterdir():
             if entry.name.endswith(".sql"):
                 found[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")

@@ -130,17 +130,17 @@ def blank_to_null(c: Column) -> Column:
     return F.when(strip_whitespace(c) == "", F.lit(None)).otherwise(c)
 
 
-def conform_to_fact(df: DataFrame) -> DataFrame:
+def conform_to_fact(df: DataFrame, blank_as_null: bool = True) -> DataFrame:
     """Shape rows exactly as the fact table stores them.
 
-    Selects the 15 fact columns in table order, casts each to the table's type and
-    stores an empty or whitespace-only merchant or category as null. Extra columns
-    such as ``stage_seq`` or ``batch_date`` are dropped.
+    Selects the 15 fact columns in table order and casts each to the table's type;
+    with ``blank_as_null`` an empty or whitespace-only merchant or category is
+    stored as null. Extra columns such as ``stage_seq`` or ``batch_date`` are dropped.
     """
     cols = []
     for field in FACT_SCHEMA.fields:
         c = F.col(field.name)
-        if field.name in ("merchant", "category"):
+        if blank_as_null and field.name in ("merchant", "category"):
             c = blank_to_null(c)
         cols.append(c.cast(field.dataType).alias(field.name))
     return df.select(*cols)
