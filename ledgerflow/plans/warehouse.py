@@ -70,8 +70,20 @@ def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _partition_filter(parts: Iterable[Partition]) -> Column:
+    """True for rows stored in one of ``parts``; references only partition columns.
+
+    Written as one IN list (plus a test for the null partition) so the predicate
+    stays flat however many partitions are affected, and Spark prunes on it.
+    """
+    parts = list(parts)
+    keyed = [p for p in parts if None not in p]
     cond = F.lit(False)
-    for year, month in parts:
+    if keyed:
+        pair = F.struct(F.col("transaction_year").alias("y"), F.col("transaction_month").alias("m"))
+        cond = pair.isin(
+            *[F.struct(F.lit(y).cast("int").alias("y"), F.lit(m).cast("int").alias("m")) for y, m in keyed]
+        )
+    for year, month in (p for p in parts if None in p):
         cond = cond | (
             F.col("transaction_year").eqNullSafe(F.lit(year).cast("int"))
             & F.col("transaction_month").eqNullSafe(F.lit(month).cast("int"))
