@@ -233,3 +233,20 @@ def fact_raw_reconciliation(fact: DataFrame, raw: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("fact_rows"))
     )
     return last.join(loaded, KEY).select(KEY, "last_status", "last_batch_date", "fact_rows")
+
+
+def late_arrival_profile(raw: DataFrame, late_after_days: int = 2) -> DataFrame:
+    """Per run date: lines, lines whose ISO date is readable, late lines and the longest lag.
+
+    A line is late when it lands ``late_after_days`` or more days after its
+    transaction date; such lines change reports of days already published.
+    """
+    from ledgerflow.functions.dates import parse_iso_date
+
+    lag = F.datediff(F.col("batch_date"), parse_iso_date(F.col("date")))
+    return raw.groupBy("batch_date").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count(lag).alias("dated_rows"),
+        F.count_if(lag >= late_after_days).alias("late_rows"),
+        F.max(lag).cast("int").alias("max_lag_days"),
+    )

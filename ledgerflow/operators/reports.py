@@ -208,3 +208,28 @@ def fact_partition_stats(fact: DataFrame) -> DataFrame:
             F.col("transaction_month").asc_nulls_first(),
         )
     )
+
+
+def currency_summary(fact: DataFrame) -> DataFrame:
+    """Per stored currency: count, volume, half-up average and share of all volume.
+
+    Amounts are summed in their own currency, with no conversion, so the share
+    compares nominal amounts only.
+    """
+    grouped = fact.groupBy("currency").agg(
+        F.count(F.lit(1)).alias("transaction_count"), total(F.col("amount")).alias("total_volume")
+    )
+    grand = grouped.agg(F.sum("total_volume").cast(TOTAL).alias("__whole"))
+    return (
+        grouped.crossJoin(F.broadcast(grand))
+        .select(
+            "currency",
+            "transaction_count",
+            "total_volume",
+            money_average(F.col("total_volume"), F.col("transaction_count")).alias(
+                "avg_transaction"
+            ),
+            money_share_pct(F.col("total_volume"), F.col("__whole")).alias("volume_pct"),
+        )
+        .orderBy(F.col("total_volume").desc(), F.col("currency").asc_nulls_first())
+    )

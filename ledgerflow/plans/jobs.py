@@ -67,9 +67,20 @@ def step_counts(obs: dict[str, Observation]) -> dict[str, int]:
     }
 
 
+def csv_writer(df: DataFrame):
+    """A CSV writer with a header that keeps outer whitespace of text values."""
+    return (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+
+
 def write_staged_csv(df: DataFrame, path: str) -> None:
     """Write cleaned rows as CSV with a header, replacing what ``path`` held."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    csv_writer(df).csv(path)
 
 
 def read_staged_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -262,9 +273,7 @@ def report_job(
         file_name = REPORT_FILES[name].format(run_date=run_date.isoformat())
         ob = Observation(f"report_{name}")
         out = df.observe(ob, F.count(F.lit(1)).alias("rows"))
-        out.write.mode("overwrite").option("header", True).option("escape", '"').csv(
-            f"{report_dir.rstrip('/')}/{file_name}"
-        )
+        csv_writer(out).csv(f"{report_dir.rstrip('/')}/{file_name}")
         files.append((name, file_name, ob.get["rows"]))
     kpis = reports.executive_kpis(fact).first().asDict()
     return ReportResult(table_rows, files, kpis)

@@ -128,6 +128,10 @@ def fact_partition_stats(spark: SparkSession, root: str) -> DataFrame:
     return reports.fact_partition_stats(fact_rows(spark, root))
 
 
+def currency_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.currency_summary(fact_rows(spark, root))
+
+
 # Reports straight from raw lines ---------------------------------------------------------
 
 
@@ -180,6 +184,10 @@ def fact_raw_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return quality.fact_raw_reconciliation(fact_rows(spark, root), raw_lines(spark, root))
 
 
+def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_arrival_profile(raw_lines(spark, root))
+
+
 # Estimates ---------------------------------------------------------------------------------
 
 
