@@ -3,8 +3,8 @@
 Every grouped report aggregates with Spark's two-phase hash aggregate, so a hot
 group (one merchant may hold a tenth of all rows) is combined on the map side
 and only one partial row per group and partition is shuffled. Shares of a total are
-taken over the already aggregated rows: the grand total is a one-row aggregate of
-the grouped rows joined back by broadcast, so the input is scanned once.
+taken over the already aggregated rows with a window (one row per group), so the
+input is scanned and shuffled once.
 """
 
 from __future__ import annotations
@@ -53,12 +53,10 @@ def volume_summary(
     grouped = grouped.withColumn(
         "avg_transaction", money_average(F.col("total_volume"), F.col("transaction_count"))
     )
-    if share_within:
-        whole = F.sum("total_volume").over(Window.partitionBy(*share_within)).cast(TOTAL)
-        shared = grouped.withColumn("__whole", whole)
-    else:
-        grand = grouped.agg(F.sum("total_volume").cast(TOTAL).alias("__whole"))
-        shared = grouped.crossJoin(F.broadcast(grand))
+    # The share's denominator is summed over the grouped rows, not the input, so the
+    # input is scanned and shuffled once; the window only moves one row per group.
+    whole = F.sum("total_volume").over(Window.partitionBy(*share_within)).cast(TOTAL)
+    shared = grouped.withColumn("__whole", whole)
     out = shared.withColumn(
         "volume_pct", money_share_pct(F.col("total_volume"), F.col("__whole"))
     )
@@ -160,35 +158,46 @@ def large_transactions(
     )
 
 
-def executive_kpis(fact: DataFrame) -> DataFrame:
+def executive_kpis(fact: DataFrame, placeholder: str = settings.UNKNOWN_MERCHANT) -> DataFrame:
     """One row of headline figures, also for an empty table.
 
     Row count, total volume (0.00 when empty), half-up average (0.00 when empty),
     count of stored large-transaction flags, and the top merchant of
     :func:`merchant_performance` with its volume (null when there is none).
+
+    One scan: rows are grouped by merchant once (map-side combined), and both the
+    totals and the top merchant are aggregates of those grouped rows.
     """
-    head = fact.agg(
-        F.count(F.lit(1)).alias("total_records"),
-        F.coalesce(total(F.col("amount")), F.lit(Decimal("0.00")).cast(TOTAL)).alias(
+    per_merchant = fact.groupBy("merchant").agg(
+        F.count(F.lit(1)).alias("n"),
+        total(F.col("amount")).alias("volume"),
+        F.count_if(F.col("is_large_transaction") == 1).alias("flagged"),
+    )
+    eligible = F.col("merchant").isNotNull() & (F.col("merchant") != placeholder)
+    rank = F.struct((-F.col("volume")).alias("v"), F.col("merchant").alias("m"))
+    best = F.min_by(
+        F.when(eligible, F.struct(F.col("merchant").alias("m"), F.col("volume").alias("v"))),
+        F.when(eligible & F.col("volume").isNotNull(), rank),
+    )
+    head = per_merchant.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_records"),
+        F.coalesce(F.sum("volume").cast(TOTAL), F.lit(Decimal("0.00")).cast(TOTAL)).alias(
             "total_volume"
         ),
-        F.count_if(F.col("is_large_transaction") == 1).alias("flagged_count"),
-    )
-    top = merchant_performance(fact, 1).select(
-        F.col("merchant").alias("top_merchant"),
-        F.col("total_volume").alias("top_merchant_volume"),
+        F.coalesce(F.sum("flagged"), F.lit(0)).cast("bigint").alias("flagged_count"),
+        best.alias("top"),
     )
     avg = F.coalesce(
         money_average(F.col("total_volume"), F.col("total_records")),
         F.lit(Decimal("0.00")).cast(TOTAL),
     )
-    return head.join(F.broadcast(top), F.lit(True), "left").select(
+    return head.select(
         "total_records",
         "total_volume",
         avg.alias("avg_transaction"),
         "flagged_count",
-        "top_merchant",
-        "top_merchant_volume",
+        F.col("top.m").alias("top_merchant"),
+        F.col("top.v").cast(TOTAL).alias("top_merchant_volume"),
     )
 
 
@@ -219,9 +228,9 @@ def currency_summary(fact: DataFrame) -> DataFrame:
     grouped = fact.groupBy("currency").agg(
         F.count(F.lit(1)).alias("transaction_count"), total(F.col("amount")).alias("total_volume")
     )
-    grand = grouped.agg(F.sum("total_volume").cast(TOTAL).alias("__whole"))
+    whole = F.sum("total_volume").over(Window.partitionBy()).cast(TOTAL)
     return (
-        grouped.crossJoin(F.broadcast(grand))
+        grouped.withColumn("__whole", whole)
         .select(
             "currency",
             "transaction_count",

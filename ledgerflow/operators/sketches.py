@@ -29,13 +29,20 @@ def merchant_heavy_hitters(
     counts come from a two-phase hash aggregate: each task pre-counts its merchants
     and only those partial counts are shuffled, so a merchant holding a large share
     costs one row per task. The counts are exact, which is within any tolerance an
-    estimate would be held to; the total is a one-row aggregate joined by broadcast.
+    estimate would be held to.
     """
-    counts = cleaned.groupBy("merchant").agg(F.count(F.lit(1)).alias("n"))
-    whole = counts.agg(F.sum("n").alias("__total"))
+    # One aggregate gives every merchant's count and, as the rollup's total row,
+    # the count of all cleaned rows; both sides of the join below read that one
+    # aggregate, so the input is scanned once and no task holds all merchants.
+    rolled = cleaned.rollup("merchant").agg(
+        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("__level")
+    )
+    whole = rolled.where(F.col("__level") == 1).select(F.col("n").alias("__total"))
+    counts = rolled.where(F.col("__level") == 0)
+    named = F.col("merchant").isNotNull() & (F.col("merchant") != merchant_fill)
+    heavy = F.col("n") >= F.lit(share) * F.col("__total")
     return (
         counts.crossJoin(F.broadcast(whole))
-        .where(F.col("merchant").isNotNull() & (F.col("merchant") != merchant_fill))
-        .where(F.col("n") >= F.lit(share) * F.col("__total"))
+        .where(heavy & named)
         .select("merchant", F.col("n").cast("double").alias("est_rows"))
     )

@@ -196,23 +196,25 @@ def read_progress(spark: SparkSession, progress_path: str) -> DataFrame:
 def backfill_replay(
     spark: SparkSession, table: str, staged: DataFrame, progress_path: str
 ) -> DataFrame:
-    """Replay every staged run date in ascending order through :func:`daily_load_job`.
-
-    Each finished run date is recorded with the table's row count in a progress
-    log; a restart resumes after the last finished date, so it gives the same
-    table. Returns the progress log. The list of run dates is collected (one row
-    per date); every reload itself is a distributed job.
+    """Replay every staged run date in ascending order through the per-date reload.
+
+    The result equals running :func:`daily_load_job` for each run date in turn; the
+    pending run dates are applied in one pass and one publish
+    (:func:`ledgerflow.plans.warehouse.replay_dates`), so each affected partition
+    is rewritten once rather than once per run date. Every finished run date is
+    recorded with the table's row count after it in a progress log; a restart
+    resumes after the last finished date and gives the same table. Returns the log.
     """
     done = read_progress(spark, progress_path).agg(F.max("run_date")).first()[0]
     dates = [r[0] for r in staged.select("batch_date").distinct().orderBy("batch_date").collect()]
-    for run_date in dates:
-        if done is not None and run_date <= done:
-            continue
-        count = daily_load_job(spark, table, staged, run_date)
-        entry = spark.createDataFrame(
-            [(run_date, count, dt.datetime.now(dt.timezone.utc))], PROGRESS_SCHEMA
+    pending = [d for d in dates if done is None or d > done]
+    counts = warehouse.replay_dates(spark, table, staged, pending)
+    if counts:
+        now = dt.datetime.now(dt.timezone.utc)
+        entries = spark.createDataFrame(
+            [(d, c, now) for d, c in sorted(counts.items())], PROGRESS_SCHEMA
         )
-        entry.coalesce(1).write.mode("append").parquet(progress_path)
+        entries.coalesce(1).write.mode("append").parquet(progress_path)
     return read_progress(spark, progress_path)
 
 

@@ -23,8 +23,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerflow.operators.cleaning import keep_one_per_key
 from ledgerflow.schema import FACT_COLUMNS, FACT_SCHEMA, PARTITION_COLUMNS, conform_to_fact
@@ -101,10 +102,20 @@ def _partition_dir(table: str, part: Partition) -> str:
     return f"{table}/transaction_year={names[0]}/transaction_month={names[1]}"
 
 
-def _stage(df: DataFrame, path: str) -> DataFrame:
+def _stage(df: DataFrame, path: str) -> tuple[DataFrame, set[Partition]]:
+    """Write ``df`` to a staging folder; return it read back and the partitions it filled.
+
+    The partitions are gathered while the rows are written (an observed
+    ``collect_set``, at most one entry per month), so finding them costs no extra pass.
+    """
     spark = df.sparkSession
-    df.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(path)
-    return read_fact_table(spark, path)
+    seen = Observation("staged_partitions")
+    observed = df.observe(
+        seen, F.collect_set(F.struct(*[F.col(c) for c in PARTITION_COLUMNS])).alias("parts")
+    )
+    observed.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(path)
+    parts = {(p[0], p[1]) for p in seen.get["parts"]}
+    return read_fact_table(spark, path), parts
 
 
 def publish_partitions(
@@ -116,8 +127,7 @@ def publish_partitions(
     written to staging first; partitions it leaves empty are overwritten with an
     empty file so their old rows disappear.
     """
-    staged = _stage(content, f"{work}/content")
-    filled = _partitions(staged)
+    staged, filled = _stage(content, f"{work}/content")
     (
         staged.sortWithinPartitions(*PARTITION_COLUMNS, "category", "date")
         .write.mode("overwrite")
@@ -126,8 +136,6 @@ def publish_partitions(
         .parquet(table)
     )
     data_columns = [f for f in FACT_SCHEMA.fields if f.name not in PARTITION_COLUMNS]
-    from pyspark.sql.types import StructType
-
     for part in sorted(affected - filled, key=lambda p: tuple((v is None, v) for v in p)):
         empty = spark.createDataFrame([], StructType(data_columns))
         empty.write.mode("overwrite").parquet(_partition_dir(table, part))
@@ -155,12 +163,12 @@ def upsert_rows(
     work = work or work_path(spark, "upsert")
     try:
         reduced = keep_one_per_key(batch, KEY, list(order), last=True) if order else batch
-        rows = _stage(conform_to_fact(reduced), f"{work}/batch")
+        rows, batch_parts = _stage(conform_to_fact(reduced), f"{work}/batch")
         keys = rows.select(F.col(KEY).alias("__key"))
         current = read_fact_table(spark, table)
         matches = F.col(KEY).eqNullSafe(F.col("__key"))
         moved_from = current.join(keys, matches, "left_semi")
-        affected = _partitions(rows) | _partitions(moved_from)
+        affected = batch_parts | _partitions(moved_from)
         kept = current.where(_partition_filter(affected)).join(keys, matches, "left_anti")
         publish_partitions(spark, table, kept.unionByName(rows), affected, work)
         return table_row_count(spark, table)
@@ -185,10 +193,10 @@ def replace_date(
     create_fact_table(spark, table)
     work = work or work_path(spark, "reload")
     try:
-        rows = _stage(conform_to_fact(batch, blank_as_null=False), f"{work}/batch")
+        rows, batch_parts = _stage(conform_to_fact(batch, blank_as_null=False), f"{work}/batch")
         current = read_fact_table(spark, table)
         on_date = F.col("date") == F.lit(run_date)
-        affected = _partitions(rows) | _partitions(current.where(on_date))
+        affected = batch_parts | _partitions(current.where(on_date))
         kept = current.where(_partition_filter(affected)).where(
             F.col("date").isNull() | ~on_date
         )
@@ -223,7 +231,7 @@ def clustered_rewrite(
         slices = max(1, -(-rows // target_rows_per_file))
         order = [*PARTITION_COLUMNS, "category", "date", KEY]
         clustered = current.repartitionByRange(slices, *order).sortWithinPartitions(*order)
-        staged = _stage(clustered, f"{work}/content")
+        staged, _ = _stage(clustered, f"{work}/content")
         (
             staged.sortWithinPartitions(*order)
             .write.mode("overwrite")
@@ -233,3 +241,70 @@ def clustered_rewrite(
         return table_row_count(spark, table)
     finally:
         remove_own_folder(spark, work)
+
+
+def replay_dates(
+    spark: SparkSession,
+    table: str,
+    staged: DataFrame,
+    run_dates: list[dt.date],
+    work: str | None = None,
+) -> dict[dt.date, int]:
+    """Apply :func:`replace_date` for each of ``run_dates`` in ascending order, in one publish.
+
+    Replaying reloads one after another means: a stored row is deleted by the first
+    replayed run whose date equals its date, and a row inserted by run ``j`` is
+    deleted by a later run ``i > j`` whose date equals its date. So the final table
+    is computed in one pass, with each row's fate read from a small table of run
+    dates (one row per run, broadcast), and the affected partitions are replaced
+    once instead of once per run date. Returns the table's row count after each
+    run date, computed from per-run histograms (at most one row per pair of runs).
+    """
+    run_dates = sorted(set(run_dates))
+    if not run_dates:
+        return {}
+    create_fact_table(spark, table)
+    work = work or work_path(spark, "replay")
+    try:
+        runs = spark.createDataFrame(
+            [(d, k) for k, d in enumerate(run_dates, 1)], "run_date date, run_no int"
+        )
+        deleted_by = F.broadcast(runs.select(F.col("run_date").alias("__d"), F.col("run_no").alias("__del")))
+        inserted_by = F.broadcast(runs.select(F.col("run_date").alias("__b"), F.col("run_no").alias("__ins")))
+        batch = staged.join(inserted_by, F.col("batch_date") == F.col("__b")).select(
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields], "__ins"
+        )
+        staged_rows = batch.join(deleted_by, F.col("date") == F.col("__d"), "left").drop("__d")
+        staged_rows = _stage_with(staged_rows, f"{work}/batch", ["__ins", "__del"])
+        current = read_fact_table(spark, table)
+        fact_fate = current.join(deleted_by, F.col("date") == F.col("__d"), "left").drop("__d")
+
+        n = len(run_dates)
+        fact_hist = {r[0]: r[1] for r in fact_fate.groupBy("__del").count().collect()}
+        staged_hist = {
+            (r[0], r[1]): r[2] for r in staged_rows.groupBy("__ins", "__del").count().collect()
+        }
+        counts = {}
+        for k in range(1, n + 1):
+            alive = sum(c for d, c in fact_hist.items() if d is None or d > k)
+            alive += sum(
+                c for (j, d), c in staged_hist.items() if j <= k and (d is None or d <= j or d > k)
+            )
+            counts[run_dates[k - 1]] = alive
+
+        survivors_fact = fact_fate.where(F.col("__del").isNull()).drop("__del")
+        keep_staged = F.col("__del").isNull() | (F.col("__del") <= F.col("__ins"))
+        survivors_staged = staged_rows.where(keep_staged).drop("__ins", "__del")
+        affected = _partitions(staged_rows) | _partitions(fact_fate.where(F.col("__del").isNotNull()))
+        content = survivors_fact.where(_partition_filter(affected)).unionByName(survivors_staged)
+        publish_partitions(spark, table, content, affected, work)
+        return counts
+    finally:
+        remove_own_folder(spark, work)
+
+
+def _stage_with(df: DataFrame, path: str, extra: list[str]) -> DataFrame:
+    """Stage rows that carry working columns besides the fact columns."""
+    spark = df.sparkSession
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*FACT_COLUMNS, *extra)

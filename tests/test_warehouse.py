@@ -142,3 +142,17 @@ def test_failure_before_publish_leaves_the_table(spark, scratch):
     with pytest.raises(Exception):
         warehouse.upsert_rows(spark, table, bad)
     assert rows_of(warehouse.read_fact_table(spark, table)) == before
+
+
+def test_replay_in_one_pass_equals_reloads_one_by_one(spark, scratch, data_dir):
+    fact = spark.read.parquet(f"{data_dir}/odd/fact_txn.parquet")
+    staged = spark.read.parquet(f"{data_dir}/odd/txn_staged.parquet")
+    dates = sorted(r[0] for r in staged.select("batch_date").distinct().collect())[:6]
+    one = f"{scratch}/one"
+    warehouse.append_rows(spark, one, fact)
+    counts = warehouse.replay_dates(spark, one, staged, dates)
+    seq = f"{scratch}/seq"
+    warehouse.append_rows(spark, seq, fact)
+    seq_counts = {d: jobs.daily_load_job(spark, seq, staged, d) for d in dates}
+    assert counts == seq_counts
+    assert rows_of(warehouse.read_fact_table(spark, one)) == rows_of(warehouse.read_fact_table(spark, seq))
