@@ -4,18 +4,17 @@ Sources are folders of Parquet files that land over time (one or more files per
 run date); ``maxFilesPerTrigger`` bounds each micro-batch. Every job keeps its
 progress in a checkpoint folder, so a restart neither repeats nor loses output.
 
-Jobs that must relate a micro-batch to earlier ones use ``foreachBatch``, which
-gives each micro-batch the full batch DataFrame API. Their outputs are written per
-epoch (``epoch=<id>`` folders, replaced when an epoch is replayed after a failure)
-and each epoch reads only the outputs of earlier epochs, so a replayed epoch
-produces exactly what it produced the first time. Per-category totals use Spark's
-own stateful streaming aggregation.
+Per-id state (each id's first line) and per-category totals are Spark stateful
+streaming aggregations, kept in the state store. Other jobs use ``foreachBatch``, which gives each micro-batch the
+full batch DataFrame API. Outputs are written per epoch (``epoch=<id>`` folders,
+replaced when an epoch is replayed after a failure) and each epoch reads only the
+outputs of earlier epochs, so a replayed epoch produces exactly what it produced
+the first time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +24,7 @@ from ledgerflow.functions.money import money_average, money_share_pct
 from ledgerflow.operators import cleaning, quality
 from ledgerflow.plans import warehouse
 from ledgerflow.schema import (
+    ARRIVAL_ORDER,
     FACT_COLUMNS,
     FACT_SCHEMA,
     RAW_LINE_COLUMNS,
@@ -93,27 +93,33 @@ def stream_clean_ingest(
 ) -> StreamingQuery:
     """Clean raw lines continuously; each transaction id is considered once, ever.
 
-    Per micro-batch: keep each id's first line in arrival order, drop ids whose first
-    line arrived in an earlier micro-batch (the ids seen so far are kept in
-    ``{output}/firsts``), then apply the remaining cleaning steps, stamping the time
-    the micro-batch ran. Cleaned rows are appended to ``{output}/rows``.
+    A stateful streaming aggregation keyed by id keeps, in the state store, each
+    id's first line in arrival order together with the time of the micro-batch that
+    brought it (``current_timestamp()`` is fixed per micro-batch, also on replay).
+    In update mode every micro-batch receives the ids it touched; those whose first
+    line arrived in this very micro-batch are new and go on to the remaining
+    cleaning steps, all others were handled before. A micro-batch thus touches only
+    the state of its own ids. Cleaned rows are appended to ``{output}/rows``,
+    stamped with the time the micro-batch ran.
     """
-    firsts_root = f"{output}/firsts"
     rows_root = f"{output}/rows"
+    arrival = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
+    line = F.struct(*[F.col(c) for c in RAW_LINE_COLUMNS], F.col("__seen_at"))
+    firsts = (
+        file_stream(spark, source, RAW_LINE_SCHEMA, max_files_per_trigger)
+        .withColumn("__seen_at", F.current_timestamp())
+        .groupBy(KEY)
+        .agg(F.min_by(line, arrival).alias("__first"), F.max("__seen_at").alias("__now"))
+    )
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
-        bs = batch.sparkSession
         ran_at = dt.datetime.now(dt.timezone.utc)
-        first = cleaning.dedupe_keep_first(batch.select(*RAW_LINE_COLUMNS))
-        seen = _earlier_epochs(bs, firsts_root, RAW_LINE_SCHEMA, epoch_id)
-        if seen is not None:
-            keys = seen.select(F.col(KEY).alias("__key"))
-            first = first.join(keys, F.col(KEY).eqNullSafe(F.col("__key")), "left_anti")
-        first.write.mode("overwrite").parquet(_epoch_dir(firsts_root, epoch_id))
-        fresh = bs.read.schema(RAW_LINE_SCHEMA).parquet(_epoch_dir(firsts_root, epoch_id))
+        new = batch.where(F.col("__first.__seen_at") == F.col("__now")).select(
+            *[F.col(f"__first.{c}").alias(c) for c in RAW_LINE_COLUMNS]
+        )
         steps = cleaning.filter_completed(
             cleaning.standardize_formats(
-                cleaning.impute_missing_values(cleaning.remove_invalid_amounts(fresh))
+                cleaning.impute_missing_values(cleaning.remove_invalid_amounts(new))
             ),
             normalized=True,
         )
@@ -121,8 +127,8 @@ def stream_clean_ingest(
         cleaned.write.mode("overwrite").parquet(_epoch_dir(rows_root, epoch_id))
 
     query = (
-        file_stream(spark, source, RAW_LINE_SCHEMA, max_files_per_trigger)
-        .writeStream.foreachBatch(per_batch)
+        firsts.writeStream.outputMode("update")
+        .foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
