@@ -23,14 +23,21 @@ from pyspark.sql import functions as F
 SEQ = "ingest_seq"
 
 
-def dense_sequence(df: DataFrame, order: list[Column], name: str = SEQ) -> DataFrame:
+def dense_sequence(
+    df: DataFrame, order: list[Column], name: str = SEQ, rows: int | None = None,
+    rows_per_slice: int = 2_000_000,
+) -> DataFrame:
     """Number the rows 0..n-1 in ``order`` without moving them to one task.
 
-    The numbered result is checkpointed to the cluster's checkpoint folder so the
-    numbering is computed once, even if an executor is lost afterwards.
+    Rows are range-partitioned into slices of about ``rows_per_slice`` rows (at
+    least one per core). The numbered result is checkpointed to the cluster's
+    checkpoint folder so the numbering is computed once, even if an executor is
+    lost afterwards.
     """
     spark = df.sparkSession
     parts = max(1, spark.sparkContext.defaultParallelism)
+    if rows is not None:
+        parts = max(parts, -(-rows // rows_per_slice))
     keyed = df.withColumns({f"__o{i}": c for i, c in enumerate(order)})
     keys = [f"__o{i}" for i in range(len(order))]
     local = (
@@ -82,16 +89,21 @@ def inject_faults(
     merchant_null_share: float = 0.04,
     category_null_share: float = 0.02,
     negative_share: float = 0.01,
+    numbered: DataFrame | None = None,
 ) -> DataFrame:
     """A faulty copy of ``df`` with copied rows, blanked names and negated amounts.
 
     Adds ``ingest_seq`` numbering the output rows, the copies after all originals.
+    ``numbered`` may give the rows already numbered 0..n-1 in ``ingest_seq``.
     """
     n = df.count()
     if n == 0:
         return df.withColumn(SEQ, F.lit(None).cast("long")).limit(0)
-    content = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
-    ordered = dense_sequence(df, [content, *[F.col(c) for c in df.columns]])
+    if numbered is not None:
+        ordered = numbered
+    else:
+        content = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
+        ordered = dense_sequence(df, [content, *[F.col(c) for c in df.columns]], rows=n)
     k_dup = int(duplicate_share * n)
     a, b = _coprime_step(n, seed, 1)
     perm = (F.col(SEQ) * F.lit(a) + F.lit(b)) % F.lit(n)

@@ -50,27 +50,28 @@ def stage_funnel(
 def raw_quality_profile(raw: DataFrame) -> DataFrame:
     """Per run date: rows, distinct and null ids, repeats, null columns, bad amounts.
 
-    exact_repeat_rows is the row count less the number of distinct whole rows
-    (nulls equal), computed by grouping on every column so no single task holds a
-    run date.
+    One scan: the lines are first grouped by every column (nulls equal), which
+    collapses exact repeats on the map side, and every count is then an aggregate
+    of those groups per run date; exact_repeat_rows is the row count less the
+    number of distinct whole rows.
     """
-    counts = raw.groupBy("batch_date").agg(
-        F.count(F.lit(1)).alias("row_count"),
+    copies = raw.groupBy(*RAW_LINE_COLUMNS).agg(F.count(F.lit(1)).alias("__c"))
+    c = F.col("__c")
+
+    def rows_where(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, c)), F.lit(0)).cast("bigint")
+
+    return copies.groupBy("batch_date").agg(
+        F.sum(c).cast("bigint").alias("row_count"),
         F.count_distinct(KEY).alias("distinct_ids"),
-        F.count_if(F.col(KEY).isNull()).alias("null_ids"),
-        F.count_if(F.col("merchant").isNull()).alias("null_merchant"),
-        F.count_if(F.col("category").isNull()).alias("null_category"),
-        F.count_if(F.col("amount").isNull()).alias("null_amount"),
-        F.count_if(F.col("amount") <= 0).alias("nonpositive_amount"),
-        F.count_if(F.col("date").isNull()).alias("null_date"),
-    )
-    repeats = (
-        raw.groupBy(*RAW_LINE_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("__copies"))
-        .groupBy("batch_date")
-        .agg(F.sum(F.col("__copies") - 1).alias("exact_repeat_rows"))
-    )
-    return counts.join(repeats, "batch_date").select(
+        rows_where(F.col(KEY).isNull()).alias("null_ids"),
+        (F.sum(c) - F.count(F.lit(1))).cast("bigint").alias("exact_repeat_rows"),
+        rows_where(F.col("merchant").isNull()).alias("null_merchant"),
+        rows_where(F.col("category").isNull()).alias("null_category"),
+        rows_where(F.col("amount").isNull()).alias("null_amount"),
+        rows_where(F.col("amount") <= 0).alias("nonpositive_amount"),
+        rows_where(F.col("date").isNull()).alias("null_date"),
+    ).select(
         "batch_date",
         "row_count",
         "distinct_ids",
@@ -78,7 +79,7 @@ def raw_quality_profile(raw: DataFrame) -> DataFrame:
         (F.col("row_count") - F.col("null_ids") - F.col("distinct_ids")).alias(
             "repeated_id_rows"
         ),
-        F.col("exact_repeat_rows").cast("bigint").alias("exact_repeat_rows"),
+        "exact_repeat_rows",
         "null_merchant",
         "null_category",
         "null_amount",

@@ -109,6 +109,24 @@ def clean_transactions_job(
     return CleanResult(staged_path, step_counts(obs))
 
 
+def extract_job(
+    spark: SparkSession, path: str, n: int = 50_000, seed: int = 42
+) -> int:
+    """Generate a synthetic raw batch with faults, check its columns and write it as CSV.
+
+    ``ingest_seq`` is written as a column, since part files do not keep a global
+    order. Returns the number of rows written.
+    """
+    from ledgerflow.schema import validate_schema
+    from ledgerflow.sources.synthetic import generate_raw_batch
+
+    raw = generate_raw_batch(spark, n, seed)
+    validate_schema(raw)
+    seen = Observation("extracted")
+    csv_writer(raw.observe(seen, F.count(F.lit(1)).alias("rows"))).csv(path)
+    return seen.get["rows"]
+
+
 # Daily batch --------------------------------------------------------------------------
 
 

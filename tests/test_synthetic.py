@@ -1,0 +1,37 @@
+from pyspark.sql import functions as F
+
+from ledgerflow.operators.cleaning import clean_transactions
+from ledgerflow.schema import validate_schema
+from ledgerflow.sources.synthetic import generate_raw_batch, generate_transactions
+
+
+def test_any_n_on_any_partition_count(spark):
+    one = generate_transactions(spark, 1001, partitions=1)
+    many = generate_transactions(spark, 1001, partitions=8)
+    assert one.count() == 1001
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+    assert validate_schema(one)
+
+
+def test_generated_batch_has_the_faults(spark):
+    raw = generate_raw_batch(spark, 1000, seed=42)
+    assert raw.count() == 1030
+    assert raw.select("transaction_id").distinct().count() == 1000
+    assert raw.where(F.col("merchant").isNull()).count() == 40
+    assert raw.where(F.col("category").isNull()).count() == 20
+    assert raw.where(F.col("amount") < 0).count() == 10
+    shares = {r.status: r["count"] for r in raw.groupBy("status").count().collect()}
+    assert 0.5 < shares["completed"] / 1030 < 0.7
+    assert raw.where(F.col("amount") >= 50000).count() > 0
+    cleaned = clean_transactions(raw.withColumns({
+        "batch_date": F.lit("2024-07-01").cast("date"), "file_name": F.lit("gen.csv"),
+        "line_no": F.col("ingest_seq") + 2}))
+    assert 0 < cleaned.count() < 1000
+
+
+def test_extract_job_writes_the_batch(spark, scratch):
+    from ledgerflow.plans.jobs import extract_job
+
+    assert extract_job(spark, f"{scratch}/raw", n=200, seed=1) == 206
+    back = spark.read.option("header", True).csv(f"{scratch}/raw")
+    assert back.count() == 206 and "ingest_seq" in back.columns
