@@ -127,6 +127,50 @@ def extract_job(
     return seen.get["rows"]
 
 
+@dataclass
+class IngestResult:
+    raw_path: str
+    quarantine_path: str
+    counts: dict[str, int] = field(default_factory=dict)
+
+
+def landing_ingest_job(spark: SparkSession, lines: DataFrame, output: str) -> IngestResult:
+    """Parse landed CSV lines into the raw table and quarantine what is rejected.
+
+    Headers are validated per file; accepted rows and rejected lines come from one
+    parse and are written in one pass, partitioned by outcome, replacing what the
+    output held, so a rerun gives the same rows. ``{output}/outcome=accepted`` is
+    the raw table and ``{output}/outcome=rejected`` the quarantine (with reasons).
+    """
+    from ledgerflow.sources import landing
+
+    seen = Observation("landing")
+    classified = landing.classify_lines(lines).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+    )
+    observed = classified.observe(
+        seen,
+        F.count_if(F.col("reason").isNull()).alias("accepted"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+    )
+    observed.write.mode("overwrite").partitionBy("outcome").parquet(output)
+    return IngestResult(
+        f"{output}/outcome=accepted", f"{output}/outcome=rejected", dict(seen.get)
+    )
+
+
+def read_ingested(spark: SparkSession, result: IngestResult) -> tuple[DataFrame, DataFrame]:
+    """The accepted raw rows and the quarantined lines an ingest wrote."""
+    from ledgerflow.sources import landing
+
+    def read(path: str) -> DataFrame:
+        if not warehouse.path_exists(spark, path):
+            return landing.classify_lines(spark.createDataFrame([], "file_name string, batch_date date, line_no bigint, line string"))
+        return spark.read.parquet(path)
+
+    return landing.accepted_rows(read(result.raw_path)), landing.rejected_lines(read(result.quarantine_path))
+
+
 # Daily batch --------------------------------------------------------------------------
 
 

@@ -90,8 +90,9 @@ def staged_frame(spark, rows):
     return spark.createDataFrame([(s, b, *f) for s, b, f in rows], STAGED_SCHEMA)
 
 
-# The four hand-written rows of the original pipeline's tests: dirty despite the name.
-def reference_rows():
+# Four hand-written sample rows: a negative amount, a missing merchant and category,
+# lower-case names and currencies.
+def sample_rows():
     return [
         raw_line("TXN001", "15000.00", "completed", "goldman sachs", "Wire Transfer",
                  "2024-01-15", "usd", "ACC1234", "15.00", line=2),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.text import strip_whitespace, title_case
 from ledgerflow.operators import cleaning
 from ledgerflow.schema import RAW_LINE_COLUMNS, validate_schema
-from rows import RUN_TS, raw_frame, raw_line, reference_rows
+from rows import RUN_TS, raw_frame, raw_line, sample_rows
 
 D = Decimal
 
@@ -58,8 +58,8 @@ def test_invalid_amounts_are_dropped(spark):
     assert [r.transaction_id for r in cleaning.remove_invalid_amounts(df).collect()] == ["D"]
 
 
-def test_reference_fixture_after_the_six_steps(spark):
-    df = raw_frame(spark, reference_rows())
+def test_sample_rows_after_the_six_steps(spark):
+    df = raw_frame(spark, sample_rows())
     out = {r.transaction_id: r for r in cleaning.clean_transactions(df, RUN_TS).collect()}
     assert set(out) == {"TXN001", "TXN002", "TXN004"}
     assert out["TXN001"].merchant == "Goldman Sachs"

@@ -4,11 +4,11 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import quality
 from ledgerflow.plans import jobs, warehouse
-from rows import RUN_TS, fact_frame, fact_row, raw_frame, raw_line, reference_rows
+from rows import RUN_TS, fact_frame, fact_row, raw_frame, raw_line, sample_rows
 
 
 def test_clean_job_stages_csv_and_counts_steps(spark, scratch):
-    raw = raw_frame(spark, reference_rows() + [raw_line("TXN001", "1.00", line=9)])
+    raw = raw_frame(spark, sample_rows() + [raw_line("TXN001", "1.00", line=9)])
     result = jobs.clean_transactions_job(spark, raw, f"{scratch}/staged", RUN_TS)
     funnel = quality.stage_funnel(raw).first().asDict()
     assert result.counts == funnel
@@ -46,7 +46,7 @@ def test_report_job_writes_three_dated_files(spark, scratch):
 
 
 def test_end_to_end_rerun_gives_the_same_table(spark, scratch):
-    raw = raw_frame(spark, reference_rows())
+    raw = raw_frame(spark, sample_rows())
     table = f"{scratch}/fact"
     warehouse.append_rows(spark, table, fact_frame(spark, [fact_row("TXN001", "1.00"), fact_row("Z", "2.00")]))
     run = jobs.end_to_end_run(spark, raw, table, f"{scratch}/staged", f"{scratch}/rep", RUN_TS, "2025-01-01")

@@ -148,3 +148,16 @@ def test_matches_a_brute_force_parse(spark, data_dir, folder):
     got_bad = sorted((r.file_name, r.line_no, r.reason) for r in landing.landing_bad_lines(lines).collect())
     assert got_bad == want_bad
     assert got_ok == want_ok
+
+
+def test_ingest_job_writes_raw_rows_and_quarantine_in_one_pass(spark, data_dir, scratch):
+    from ledgerflow.plans.jobs import landing_ingest_job, read_ingested
+
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/landing_lines.parquet")
+    result = landing_ingest_job(spark, lines, f"{scratch}/ingest")
+    raw, quarantine = read_ingested(spark, result)
+    assert result.counts["accepted"] == raw.count() == landing.landing_csv_ingest(lines).count()
+    assert result.counts["rejected"] == quarantine.count() == landing.landing_bad_lines(lines).count()
+    again = landing_ingest_job(spark, lines, f"{scratch}/ingest")
+    assert again.counts == result.counts
+    assert read_ingested(spark, again)[0].count() == result.counts["accepted"]

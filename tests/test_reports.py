@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import money_average, money_share_pct
 from ledgerflow.operators import cleaning, reports
-from rows import RUN_TS, fact_frame, fact_row, raw_frame, reference_rows
+from rows import RUN_TS, fact_frame, fact_row, raw_frame, sample_rows
 
 D = Decimal
 
 
-def test_reference_fixture_reports(spark):
-    cleaned = cleaning.clean_transactions(raw_frame(spark, reference_rows()), RUN_TS)
+def test_sample_rows_reports(spark):
+    cleaned = cleaning.clean_transactions(raw_frame(spark, sample_rows()), RUN_TS)
     summary = {r.category: r for r in reports.category_summary(cleaned).collect()}
     assert summary["Wire Transfer"].volume_pct == D("16.57")
     assert summary["Uncategorized"].volume_pct == D("0.55")
