@@ -52,8 +52,11 @@ def line_text(line: Column, line_no: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """Split one CSV line into its unquoted fields (an array of strings)."""
-    parts = F.split(text, _FIELD_SEPARATOR, -1)
+    """Split one CSV line into its unquoted fields (an array of strings).
+
+    Lines without a double quote, the common case, are split on every comma; only
+    lines holding a quote take the quote-aware pattern and the unquoting step.
+    """
 
     def unquote_one(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.char_length(f) >= 2)
@@ -62,7 +65,9 @@ def split_fields(text: Column) -> Column:
         )
         return F.when(quoted, inner).otherwise(f)
 
-    return F.transform(parts, unquote_one)
+    plain = F.split(text, ",", -1)
+    quoted = F.transform(F.split(text, _FIELD_SEPARATOR, -1), unquote_one)
+    return F.when(F.instr(text, '"') > 0, quoted).otherwise(plain)
 
 
 def null_token(value: Column, tokens: tuple[str, ...] = settings.NULL_TOKENS) -> Column:
@@ -85,18 +90,25 @@ def to_money(value: Column) -> Column:
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its header names and the raw columns it lacks."""
+    """One row per file: its header names, the raw columns it lacks, their positions.
+
+    Positions are found once per file here, so each data line only indexes into
+    its fields.
+    """
     first = lines.where(F.col("line_no") == 1)
     names = split_fields(line_text(F.col("line"), F.col("line_no")))
-    return first.select(
-        "file_name",
-        names.alias("header"),
-    ).withColumn(
-        "missing",
-        F.filter(
-            F.array(*[F.lit(c) for c in RAW_COLUMNS]),
-            lambda c: ~F.array_contains(F.col("header"), c),
-        ),
+    return (
+        first.select("file_name", names.alias("header"))
+        .withColumn(
+            "missing",
+            F.filter(
+                F.array(*[F.lit(c) for c in RAW_COLUMNS]),
+                lambda c: ~F.array_contains(F.col("header"), c),
+            ),
+        )
+        .withColumns(
+            {f"__pos_{c}": F.array_position(F.col("header"), c).cast("int") for c in RAW_COLUMNS}
+        )
     )
 
 
@@ -113,25 +125,34 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .withColumn("__fields", split_fields(F.col("__text")))
     )
     joined = data.join(headers(lines), "file_name", "left")
-    values = {}
-    for c in RAW_COLUMNS:
-        pos = F.array_position(F.col("header"), c)
-        values[c] = null_token(F.when(pos > 0, F.try_element_at(F.col("__fields"), pos.cast("int"))))
-    with_values = joined.withColumns({f"__v_{c}": v for c, v in values.items()})
+    picked = joined.withColumns(
+        {
+            f"__r_{c}": F.when(
+                F.col(f"__pos_{c}") > 0, F.try_element_at(F.col("__fields"), F.col(f"__pos_{c}"))
+            )
+            for c in RAW_COLUMNS
+        }
+    )
+    with_values = picked.withColumns({f"__v_{c}": null_token(F.col(f"__r_{c}")) for c in RAW_COLUMNS})
+    # Money is parsed once per value; the checks and the typed columns reuse it.
+    with_money = with_values.withColumns(
+        {
+            f"__m_{c}": F.when(is_number(F.col(f"__v_{c}")), to_money(F.col(f"__v_{c}")))
+            for c in MONEY_COLUMNS
+        }
+    )
     bad_number = F.lit(False)
     for c in MONEY_COLUMNS:
-        v = F.col(f"__v_{c}")
-        bad_number = bad_number | (v.isNotNull() & (~is_number(v) | to_money(v).isNull()))
+        bad_number = bad_number | (F.col(f"__v_{c}").isNotNull() & F.col(f"__m_{c}").isNull())
     reason = (
         F.when(F.col("header").isNull() | (F.size("missing") > 0), F.lit(REASON_MISSING))
         .when(F.size("__fields") != F.size("header"), F.lit(REASON_FIELD_COUNT))
         .when(bad_number, F.lit(REASON_BAD_NUMBER))
     )
     typed = {
-        c: (to_money(F.col(f"__v_{c}")) if c in MONEY_COLUMNS else F.col(f"__v_{c}"))
-        for c in RAW_COLUMNS
+        c: (F.col(f"__m_{c}") if c in MONEY_COLUMNS else F.col(f"__v_{c}")) for c in RAW_COLUMNS
     }
-    return with_values.select(
+    return with_money.select(
         *[typed[c].alias(c) for c in RAW_COLUMNS],
         "batch_date",
         "file_name",
