@@ -171,6 +171,15 @@ def read_ingested(spark: SparkSession, result: IngestResult) -> tuple[DataFrame,
     return landing.accepted_rows(read(result.raw_path)), landing.rejected_lines(read(result.quarantine_path))
 
 
+def load_job(spark: SparkSession, staged_path: str, table: str) -> int:
+    """Load a staged CSV file set into the fact table by upsert; returns the table's rows.
+
+    Creates the table if absent. The staged rows are one per id already, so each
+    replaces every table row with its id.
+    """
+    return warehouse.upsert_rows(spark, table, read_staged_csv(spark, staged_path), order=None)
+
+
 # Daily batch --------------------------------------------------------------------------
 
 

@@ -235,6 +235,7 @@ def clustered_rewrite(
         (
             staged.sortWithinPartitions(*order)
             .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
             .partitionBy(*PARTITION_COLUMNS)
             .parquet(table)
         )

@@ -67,3 +67,12 @@ def test_daily_cloud_run_reloads_the_run_date(spark, scratch):
     got = {r.transaction_id for r in warehouse.read_fact_table(spark, table).collect()}
     assert got == {"N", "KEEP"}
     assert spark.read.parquet(f"{scratch}/processed/2024-07-02").where(F.col("transaction_id") == "N").count() == 1
+
+
+def test_command_line_clean_then_load(spark, scratch, data_dir):
+    from ledgerflow.__main__ import main
+
+    raw = f"{data_dir}/sf0.001/txn_raw.parquet"
+    counts = main(["clean", "--raw", raw, "--staged", f"{scratch}/staged", "--run-ts", "2025-01-01T00:00:00"])
+    loaded = main(["load", "--staged", f"{scratch}/staged", "--table", f"{scratch}/fact"])
+    assert loaded["table_rows"] == counts["after_status"]
