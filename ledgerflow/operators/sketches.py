@@ -32,17 +32,19 @@ def merchant_heavy_hitters(
     estimate would be held to.
     """
     # One aggregate gives every merchant's count and, as the rollup's total row,
-    # the count of all cleaned rows; both sides of the join below read that one
-    # aggregate, so the input is scanned once and no task holds all merchants.
+    # the count of all cleaned rows. The merchant test is folded into one condition
+    # with the total, so it is not pushed below the join: both sides then read the
+    # same aggregate, which Spark computes once and reuses.
     rolled = cleaned.rollup("merchant").agg(
         F.count(F.lit(1)).alias("n"), F.grouping_id().alias("__level")
     )
     whole = rolled.where(F.col("__level") == 1).select(F.col("n").alias("__total"))
-    counts = rolled.where(F.col("__level") == 0)
     named = F.col("merchant").isNotNull() & (F.col("merchant") != merchant_fill)
-    heavy = F.col("n") >= F.lit(share) * F.col("__total")
+    heavy = F.when(
+        (F.col("__level") == 0) & named, F.col("n") >= F.lit(share) * F.col("__total")
+    ).otherwise(F.lit(False))
     return (
-        counts.crossJoin(F.broadcast(whole))
-        .where(heavy & named)
+        rolled.crossJoin(F.broadcast(whole))
+        .where(heavy)
         .select("merchant", F.col("n").cast("double").alias("est_rows"))
     )
