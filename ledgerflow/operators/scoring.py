@@ -11,9 +11,10 @@ Each stored transaction gets a score from independent signals:
 * ``velocity``: the account made at least ``velocity_limit`` transactions that day;
 * ``repeat_charge``: the same account, merchant, amount and date occur more than once.
 
-Per-account and per-day figures are grouped aggregates joined back on their keys
-rather than windows, so one very busy account is combined on the map side and a
-skewed join is split by adaptive execution instead of landing in one task.
+Per-account and per-day figures are grouped aggregates rather than windows, so one
+very busy account is combined on the map side; they are rolled up from one
+aggregate of the table and joined back once, and a skewed join is split by
+adaptive execution instead of landing in one task.
 """
 
 from __future__ import annotations
@@ -43,30 +44,40 @@ def suspicious_transaction_scoring(
 ) -> DataFrame:
     """Every transaction with its suspicion score and the signals that fired."""
     amount = F.col("amount")
-    def keyed(cols: list[str], **aggs) -> DataFrame:
-        grouped = fact.groupBy(*cols).agg(*[v.alias(k) for k, v in aggs.items()])
-        return grouped.select(*[F.col(c).alias(f"__k_{c}") for c in cols], *aggs)
+    # One aggregate at the finest grouping (account, merchant, amount, date); the
+    # per-day and per-account figures are rolled up from it, joined onto it (all
+    # aggregated, so small next to the table), and the table is joined once.
+    keys = ["account_id", "merchant", "amount", "date"]
+    x = amount.cast("double")
+    finest = fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("__same_n"))
+    per_day = finest.groupBy("account_id", "date").agg(F.sum("__same_n").alias("__day_n"))
+    per_account = finest.groupBy("account_id").agg(
+        F.sum("__same_n").alias("__acct_n"),
+        F.sum(x * F.col("__same_n")).alias("__sx"),
+        F.sum(x * x * F.col("__same_n")).alias("__sxx"),
+    )
+    n = F.col("__acct_n")
+    mean = F.col("__sx") / n
+    var = F.when(n > 1, (F.col("__sxx") - F.col("__sx") * F.col("__sx") / n) / (n - 1))
+    per_account = per_account.select(
+        "account_id",
+        "__acct_n",
+        mean.alias("__acct_mean"),
+        F.sqrt(F.greatest(var, F.lit(0.0))).alias("__acct_sd"),
+    )
 
-    def match(cols: list[str]):
+    def null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
+        renamed = right.select(
+            *[F.col(c).alias(f"__k_{c}") for c in cols],
+            *[c for c in right.columns if c not in cols],
+        )
         cond = F.lit(True)
         for c in cols:
             cond = cond & F.col(c).eqNullSafe(F.col(f"__k_{c}"))
-        return cond
+        return left.join(renamed, cond, "left").drop(*[f"__k_{c}" for c in cols])
 
-    def attach(df: DataFrame, cols: list[str], **aggs) -> DataFrame:
-        right = keyed(cols, **aggs)
-        return df.join(right, match(cols), "left").drop(*[f"__k_{c}" for c in cols])
-
-    one = F.count(F.lit(1))
-    joined = attach(
-        fact,
-        ["account_id"],
-        __acct_n=one,
-        __acct_mean=F.avg(amount.cast("double")),
-        __acct_sd=F.stddev_samp(amount.cast("double")),
-    )
-    joined = attach(joined, ["account_id", "date"], __day_n=one)
-    joined = attach(joined, ["account_id", "merchant", "amount", "date"], __same_n=one)
+    figures = null_safe(null_safe(finest, per_day, ["account_id", "date"]), per_account, ["account_id"])
+    joined = null_safe(fact, figures, keys)
     low = F.lit(threshold * Decimal("0.9"))
     signals = {
         "large": F.col("is_large_transaction") == 1,
