@@ -47,7 +47,7 @@ REASON_BAD_NUMBER = "bad_number"
 
 def line_text(line: Column, line_no: Column) -> Column:
     """The line without one trailing carriage return, and without a BOM on line 1."""
-    text = F.regexp_replace(line, "\r$", "")
+    text = F.regexp_replace(line, "\r\\z", "")
     return F.when(line_no == 1, F.regexp_replace(text, f"^{_BOM}", "")).otherwise(text)
 
 
