@@ -93,33 +93,43 @@ def stream_clean_ingest(
 ) -> StreamingQuery:
     """Clean raw lines continuously; each transaction id is considered once, ever.
 
-    A stateful streaming aggregation keyed by id keeps, in the state store, each
-    id's first line in arrival order together with the time of the micro-batch that
-    brought it (``current_timestamp()`` is fixed per micro-batch, also on replay).
-    In update mode every micro-batch receives the ids it touched; those whose first
-    line arrived in this very micro-batch are new and go on to the remaining
-    cleaning steps, all others were handled before. A micro-batch thus touches only
-    the state of its own ids. Cleaned rows are appended to ``{output}/rows``,
-    stamped with the time the micro-batch ran.
+    A stateful streaming aggregation keyed by id keeps, in the state store, only
+    the arrival key (run date, file, line) of each id's first line and the time of
+    the micro-batch that brought it (``current_timestamp()`` is fixed per
+    micro-batch, also on replay), so the state stays small however long the lines
+    are. In update mode every micro-batch receives the ids it touched; those whose
+    first line arrived in this very micro-batch are new. Their lines are fetched
+    from the source by arrival key (a read pruned to the run dates involved), go
+    through the remaining cleaning steps, stamped with the time the micro-batch
+    ran, and are appended to ``{output}/rows``.
     """
     rows_root = f"{output}/rows"
-    arrival = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
-    line = F.struct(*[F.col(c) for c in RAW_LINE_COLUMNS], F.col("__seen_at"))
+    first = F.struct(*[F.col(c) for c in ARRIVAL_ORDER], F.col("__seen_at"))
     firsts = (
         file_stream(spark, source, RAW_LINE_SCHEMA, max_files_per_trigger)
         .withColumn("__seen_at", F.current_timestamp())
         .groupBy(KEY)
-        .agg(F.min_by(line, arrival).alias("__first"), F.max("__seen_at").alias("__now"))
+        .agg(F.min(first).alias("__first"), F.max("__seen_at").alias("__now"))
     )
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
+        bs = batch.sparkSession
         ran_at = dt.datetime.now(dt.timezone.utc)
         new = batch.where(F.col("__first.__seen_at") == F.col("__now")).select(
-            *[F.col(f"__first.{c}").alias(c) for c in RAW_LINE_COLUMNS]
+            *[F.col(f"__first.{c}").alias(c) for c in ARRIVAL_ORDER]
+        )
+        dates = [r[0] for r in new.select("batch_date").distinct().collect()]
+        lines = (
+            bs.read.schema(RAW_LINE_SCHEMA)
+            .parquet(source)
+            .where(F.col("batch_date").isin(dates))
         )
+        matched = lines.join(new, [*ARRIVAL_ORDER], "left_semi")
+        # Lines delivered twice are identical copies; keep one.
+        fresh = matched.dropDuplicates([*ARRIVAL_ORDER])
         steps = cleaning.filter_completed(
             cleaning.standardize_formats(
-                cleaning.impute_missing_values(cleaning.remove_invalid_amounts(new))
+                cleaning.impute_missing_values(cleaning.remove_invalid_amounts(fresh))
             ),
             normalized=True,
         )
