@@ -102,20 +102,38 @@ def _partition_dir(table: str, part: Partition) -> str:
     return f"{table}/transaction_year={names[0]}/transaction_month={names[1]}"
 
 
-def _stage(df: DataFrame, path: str) -> tuple[DataFrame, set[Partition]]:
-    """Write ``df`` to a staging folder; return it read back and the partitions it filled.
+CLUSTER_ORDER = [*PARTITION_COLUMNS, "category", "date", KEY]
+ROWS_PER_FILE = 1_000_000
 
-    The partitions are gathered while the rows are written (an observed
-    ``collect_set``, at most one entry per month), so finding them costs no extra pass.
+
+def _stage(df: DataFrame, path: str) -> tuple[DataFrame, set[Partition], int]:
+    """Write ``df`` to a staging folder; return it read back, its partitions and rows.
+
+    The partitions and the row count are gathered while the rows are written (an
+    observed ``collect_set``, at most one entry per month), so they cost no extra pass.
     """
     spark = df.sparkSession
     seen = Observation("staged_partitions")
     observed = df.observe(
-        seen, F.collect_set(F.struct(*[F.col(c) for c in PARTITION_COLUMNS])).alias("parts")
+        seen,
+        F.collect_set(F.struct(*[F.col(c) for c in PARTITION_COLUMNS])).alias("parts"),
+        F.count(F.lit(1)).alias("rows"),
     )
     observed.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(path)
-    parts = {(p[0], p[1]) for p in seen.get["parts"]}
-    return read_fact_table(spark, path), parts
+    metrics = seen.get
+    parts = {(p[0], p[1]) for p in metrics["parts"]}
+    return read_fact_table(spark, path), parts, metrics["rows"]
+
+
+def clustered(df: DataFrame, rows: int, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Rows range-partitioned and sorted on (year, month, category, date, id).
+
+    Each task then writes about ``rows_per_file`` rows into one run of partitions,
+    grouped by category and sorted by date, so files are few, evenly sized and
+    skippable by date; the id in the range key splits even a single hot date.
+    """
+    slices = max(1, -(-rows // rows_per_file))
+    return df.repartitionByRange(slices, *CLUSTER_ORDER).sortWithinPartitions(*CLUSTER_ORDER)
 
 
 def publish_partitions(
@@ -124,12 +142,12 @@ def publish_partitions(
     """Replace the ``affected`` partitions of ``table`` with ``content``.
 
     ``content`` must hold the complete new rows of every affected partition. It is
-    written to staging first; partitions it leaves empty are overwritten with an
-    empty file so their old rows disappear.
+    written to staging first, then written clustered into the table; partitions it
+    leaves empty are overwritten with an empty file so their old rows disappear.
     """
-    staged, filled = _stage(content, f"{work}/content")
+    staged, filled, rows = _stage(content, f"{work}/content")
     (
-        staged.sortWithinPartitions(*PARTITION_COLUMNS, "category", "date")
+        clustered(staged, rows)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
@@ -163,7 +181,7 @@ def upsert_rows(
     work = work or work_path(spark, "upsert")
     try:
         reduced = keep_one_per_key(batch, KEY, list(order), last=True) if order else batch
-        rows, batch_parts = _stage(conform_to_fact(reduced), f"{work}/batch")
+        rows, batch_parts, _ = _stage(conform_to_fact(reduced), f"{work}/batch")
         keys = rows.select(F.col(KEY).alias("__key"))
         current = read_fact_table(spark, table)
         matches = F.col(KEY).eqNullSafe(F.col("__key"))
@@ -193,7 +211,7 @@ def replace_date(
     create_fact_table(spark, table)
     work = work or work_path(spark, "reload")
     try:
-        rows, batch_parts = _stage(conform_to_fact(batch, blank_as_null=False), f"{work}/batch")
+        rows, batch_parts, _ = _stage(conform_to_fact(batch, blank_as_null=False), f"{work}/batch")
         current = read_fact_table(spark, table)
         on_date = F.col("date") == F.lit(run_date)
         affected = batch_parts | _partitions(current.where(on_date))
@@ -214,7 +232,7 @@ def append_rows(spark: SparkSession, table: str, batch: DataFrame) -> int:
 
 
 def clustered_rewrite(
-    spark: SparkSession, table: str, work: str | None = None, target_rows_per_file: int = 1_000_000
+    spark: SparkSession, table: str, work: str | None = None, target_rows_per_file: int = ROWS_PER_FILE
 ) -> int:
     """Rewrite the table clustered by category and sorted by date within each partition.
 
@@ -228,12 +246,9 @@ def clustered_rewrite(
     try:
         current = read_fact_table(spark, table)
         rows = current.count()
-        slices = max(1, -(-rows // target_rows_per_file))
-        order = [*PARTITION_COLUMNS, "category", "date", KEY]
-        clustered = current.repartitionByRange(slices, *order).sortWithinPartitions(*order)
-        staged, _ = _stage(clustered, f"{work}/content")
+        staged, _, _ = _stage(clustered(current, rows, target_rows_per_file), f"{work}/content")
         (
-            staged.sortWithinPartitions(*order)
+            staged.sortWithinPartitions(*CLUSTER_ORDER)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .partitionBy(*PARTITION_COLUMNS)
