@@ -31,7 +31,7 @@ from ledgerflow.functions.text import (
     normalize_currency,
     normalize_status,
 )
-from ledgerflow.schema import ARRIVAL_ORDER, FACT_COLUMNS, conform_to_fact
+from ledgerflow.schema import ARRIVAL_ORDER, conform_to_fact
 
 KEY = "transaction_id"
 
@@ -204,7 +204,3 @@ def clean_transactions(
     """
     enriched = clean_steps(raw, run_ts, order, threshold, strict_dates)["enrich"]
     return conform_to_fact(enriched)
-
-
-def cleaned_columns() -> list[str]:
-    return list(FACT_COLUMNS)

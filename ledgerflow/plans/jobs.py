@@ -19,7 +19,6 @@ from ledgerflow import settings
 from ledgerflow.operators import cleaning, reports
 from ledgerflow.plans import warehouse
 from ledgerflow.schema import FACT_SCHEMA, PARTITION_COLUMNS
-from ledgerflow.session import work_path
 
 KEY = "transaction_id"
 

@@ -71,15 +71,6 @@ def _epoch_dir(root: str, epoch_id: int) -> str:
     return f"{root}/{EPOCH}={epoch_id}"
 
 
-def _earlier_epochs(spark: SparkSession, root: str, schema: T.StructType, epoch_id: int):
-    """Rows written by epochs before ``epoch_id`` (None when there are none)."""
-    if not warehouse.path_exists(spark, root):
-        return None
-    full = T.StructType(schema.fields + [T.StructField(EPOCH, T.LongType())])
-    df = spark.read.schema(full).option("basePath", root).parquet(root)
-    return df.where(F.col(EPOCH) < epoch_id)
-
-
 # Cleaning ----------------------------------------------------------------------------
 
 

@@ -1,5 +1,4 @@
 import datetime as dt
-import os
 from decimal import Decimal
 
 import pytest
@@ -23,10 +22,6 @@ def seeded(spark, scratch, rows):
     return table
 
 
-def local_dir(path: str) -> str:
-    return path.removeprefix("file:")
-
-
 def test_upsert_last_staged_row_wins_and_moves_rows(spark, scratch):
     table = seeded(
         spark,
