@@ -170,3 +170,12 @@ def test_raw_columns_unchanged_by_row_filters(spark):
     df = raw_frame(spark, [raw_line("A", merchant=" x ")])
     assert cleaning.remove_invalid_amounts(df).columns == RAW_LINE_COLUMNS
     assert cleaning.remove_invalid_amounts(df).first().merchant == " x "
+
+
+@pytest.mark.parametrize(
+    "raw, expected",
+    [("ÉCOLE privée", "École Privée"), (" ", ""), ("mc'allister & sons", "Mc'Allister & Sons")],
+)
+def test_title_case_beyond_ascii(spark, raw, expected):
+    df = spark.createDataFrame([(raw,)], "s string")
+    assert df.select(title_case(strip_whitespace(F.col("s")))).first()[0] == expected

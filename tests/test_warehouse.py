@@ -151,3 +151,18 @@ def test_replay_in_one_pass_equals_reloads_one_by_one(spark, scratch, data_dir):
     seq_counts = {d: jobs.daily_load_job(spark, seq, staged, d) for d in dates}
     assert counts == seq_counts
     assert rows_of(warehouse.read_fact_table(spark, one)) == rows_of(warehouse.read_fact_table(spark, seq))
+
+
+def test_empty_upsert_changes_nothing(spark, scratch):
+    table = seeded(spark, scratch, [fact_row("A"), fact_row(None, date=None)])
+    before = rows_of(warehouse.read_fact_table(spark, table))
+    assert warehouse.upsert_rows(spark, table, staged_frame(spark, [])) == 2
+    assert rows_of(warehouse.read_fact_table(spark, table)) == before
+
+
+def test_reload_moves_the_null_partition_row_out(spark, scratch):
+    table = seeded(spark, scratch, [fact_row("X", date=None), fact_row("Y", date=DEC1)])
+    batch = staged_frame(spark, [(1, DEC1, fact_row("X", date=DEC2))])
+    warehouse.upsert_rows(spark, table, batch)
+    got = {(r.transaction_id, r.date) for r in warehouse.read_fact_table(spark, table).collect()}
+    assert got == {("X", DEC2), ("Y", DEC1)}
