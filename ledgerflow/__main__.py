@@ -77,10 +77,12 @@ def main(argv: list[str] | None = None) -> dict:
         )
         result = {"path": out.path, **out.counts}
     elif args.job == "daily-load":
-        count = jobs.daily_load_job(spark, args.table, spark.read.parquet(args.staged), args.run_date)
+        staged = spark.read.parquet(args.staged)
+        count = jobs.daily_load_job(spark, args.table, staged, args.run_date)
         result = {"table_rows": count}
     elif args.job == "backfill":
-        log = jobs.backfill_replay(spark, args.table, spark.read.parquet(args.staged), args.progress)
+        staged = spark.read.parquet(args.staged)
+        log = jobs.backfill_replay(spark, args.table, staged, args.progress)
         result = {"run_dates": log.count()}
     else:
         out = jobs.landing_ingest_job(spark, spark.read.parquet(args.landing), args.out)

@@ -76,7 +76,8 @@ def suspicious_transaction_scoring(
             cond = cond & F.col(c).eqNullSafe(F.col(f"__k_{c}"))
         return left.join(renamed, cond, "left").drop(*[f"__k_{c}" for c in cols])
 
-    figures = null_safe(null_safe(finest, per_day, ["account_id", "date"]), per_account, ["account_id"])
+    daily = null_safe(finest, per_day, ["account_id", "date"])
+    figures = null_safe(daily, per_account, ["account_id"])
     joined = null_safe(fact, figures, keys)
     low = F.lit(threshold * Decimal("0.9"))
     signals = {

@@ -42,6 +42,8 @@ def export_to_database(
     rows.write.jdbc(url, table, mode=mode, properties=opts)
 
 
-def read_exported(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
+def read_exported(
+    spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None
+) -> DataFrame:
     """The rows the target table holds after an export."""
     return spark.read.jdbc(url, table, properties=dict(properties or {}))

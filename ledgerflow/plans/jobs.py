@@ -164,10 +164,12 @@ def read_ingested(spark: SparkSession, result: IngestResult) -> tuple[DataFrame,
 
     def read(path: str) -> DataFrame:
         if not warehouse.path_exists(spark, path):
-            return landing.classify_lines(spark.createDataFrame([], "file_name string, batch_date date, line_no bigint, line string"))
+            no_lines = "file_name string, batch_date date, line_no bigint, line string"
+            return landing.classify_lines(spark.createDataFrame([], no_lines))
         return spark.read.parquet(path)
 
-    return landing.accepted_rows(read(result.raw_path)), landing.rejected_lines(read(result.quarantine_path))
+    raw = landing.accepted_rows(read(result.raw_path))
+    return raw, landing.rejected_lines(read(result.quarantine_path))
 
 
 def load_job(spark: SparkSession, staged_path: str, table: str) -> int:
@@ -204,7 +206,8 @@ def daily_batch_job(
     path = run_folder(output_root, run_date)
     cleaned.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(path)
     counts = step_counts(obs)
-    return CleanResult(path, {"rows_read": counts["rows_read"], "rows_written": counts["after_status"]})
+    written = {"rows_read": counts["rows_read"], "rows_written": counts["after_status"]}
+    return CleanResult(path, written)
 
 
 def read_run_output(spark: SparkSession, path: str) -> DataFrame:

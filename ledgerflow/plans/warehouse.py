@@ -82,7 +82,10 @@ def _partition_filter(parts: Iterable[Partition]) -> Column:
     if keyed:
         pair = F.struct(F.col("transaction_year").alias("y"), F.col("transaction_month").alias("m"))
         cond = pair.isin(
-            *[F.struct(F.lit(y).cast("int").alias("y"), F.lit(m).cast("int").alias("m")) for y, m in keyed]
+            *[
+                F.struct(F.lit(y).cast("int").alias("y"), F.lit(m).cast("int").alias("m"))
+                for y, m in keyed
+            ]
         )
     for year, month in (p for p in parts if None in p):
         cond = cond | (
@@ -227,12 +230,16 @@ def replace_date(
 def append_rows(spark: SparkSession, table: str, batch: DataFrame) -> int:
     """Append ``batch`` to the table's year and month partitions, replacing nothing."""
     create_fact_table(spark, table)
-    conform_to_fact(batch, blank_as_null=False).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(table)
+    rows = conform_to_fact(batch, blank_as_null=False)
+    rows.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(table)
     return table_row_count(spark, table)
 
 
 def clustered_rewrite(
-    spark: SparkSession, table: str, work: str | None = None, target_rows_per_file: int = ROWS_PER_FILE
+    spark: SparkSession,
+    table: str,
+    work: str | None = None,
+    target_rows_per_file: int = ROWS_PER_FILE,
 ) -> int:
     """Rewrite the table clustered by category and sorted by date within each partition.
 
@@ -285,8 +292,13 @@ def replay_dates(
         runs = spark.createDataFrame(
             [(d, k) for k, d in enumerate(run_dates, 1)], "run_date date, run_no int"
         )
-        deleted_by = F.broadcast(runs.select(F.col("run_date").alias("__d"), F.col("run_no").alias("__del")))
-        inserted_by = F.broadcast(runs.select(F.col("run_date").alias("__b"), F.col("run_no").alias("__ins")))
+        # One row per run date: a bounded table, so it is broadcast.
+        deleted_by = F.broadcast(
+            runs.select(F.col("run_date").alias("__d"), F.col("run_no").alias("__del"))
+        )
+        inserted_by = F.broadcast(
+            runs.select(F.col("run_date").alias("__b"), F.col("run_no").alias("__ins"))
+        )
         batch = staged.join(inserted_by, F.col("batch_date") == F.col("__b")).select(
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields], "__ins"
         )
@@ -311,7 +323,8 @@ def replay_dates(
         survivors_fact = fact_fate.where(F.col("__del").isNull()).drop("__del")
         keep_staged = F.col("__del").isNull() | (F.col("__del") <= F.col("__ins"))
         survivors_staged = staged_rows.where(keep_staged).drop("__ins", "__del")
-        affected = _partitions(staged_rows) | _partitions(fact_fate.where(F.col("__del").isNotNull()))
+        deleted = fact_fate.where(F.col("__del").isNotNull())
+        affected = _partitions(staged_rows) | _partitions(deleted)
         content = survivors_fact.where(_partition_filter(affected)).unionByName(survivors_staged)
         publish_partitions(spark, table, content, affected, work)
         return counts
