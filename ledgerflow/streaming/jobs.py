@@ -15,7 +15,7 @@ the first time.
 from __future__ import annotations
 
 import datetime as dt
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -176,8 +176,9 @@ def stream_category_totals(
     )
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        grand = batch.agg(F.sum("total_volume").cast(TOTAL).alias("__whole"))
-        out = batch.crossJoin(F.broadcast(grand)).select(
+        # The batch is the complete aggregate, one row per category.
+        whole = F.sum("total_volume").over(Window.partitionBy()).cast(TOTAL)
+        out = batch.withColumn("__whole", whole).select(
             "category",
             "transaction_count",
             F.col("total_volume").cast(TOTAL).alias("total_volume"),
