@@ -230,7 +230,9 @@ def replace_date(
 def append_rows(spark: SparkSession, table: str, batch: DataFrame) -> int:
     """Append ``batch`` to the table's year and month partitions, replacing nothing."""
     create_fact_table(spark, table)
-    rows = conform_to_fact(batch, blank_as_null=False)
+    # Sorted within each task (no shuffle), so appended files are grouped by
+    # partition and category and ordered by date.
+    rows = conform_to_fact(batch, blank_as_null=False).sortWithinPartitions(*CLUSTER_ORDER)
     rows.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(table)
     return table_row_count(spark, table)
 
