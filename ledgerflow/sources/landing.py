@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow import settings
+from ledgerflow.functions.text import strip_whitespace
 from ledgerflow.schema import MONEY, RAW_COLUMNS, RAW_LINE_COLUMNS, REQUIRED_COLUMNS
 
 MONEY_COLUMNS = ("amount", "fee_amount")
@@ -76,13 +77,14 @@ def null_token(value: Column, tokens: tuple[str, ...] = settings.NULL_TOKENS) ->
 
 
 def is_number(value: Column) -> Column:
-    """True for plain or thousands-grouped decimal text."""
-    return value.rlike(_PLAIN_NUMBER) | value.rlike(_GROUPED_NUMBER)
+    """True for plain or thousands-grouped decimal text, outer whitespace allowed."""
+    v = strip_whitespace(value)
+    return v.rlike(_PLAIN_NUMBER) | v.rlike(_GROUPED_NUMBER)
 
 
 def to_money(value: Column) -> Column:
     """Numeric text to DECIMAL(18,2), rounded half away from zero; null if it does not fit."""
-    digits = F.regexp_replace(value, ",", "")
+    digits = F.regexp_replace(strip_whitespace(value), ",", "")
     exact = digits.try_cast("decimal(38,10)")
     rounded = F.round(exact, 2)
     fits = F.abs(rounded) < F.lit(10**16)

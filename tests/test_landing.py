@@ -36,6 +36,7 @@ def test_headers_matched_by_name_with_bom_cr_and_extras(spark):
             "T3,2024-08-05,acme,Wire Transfer,-0.005,usd,completed,ACC2,NULL",
             "T4,2024-08-05,acme,Wire Transfer,abc,usd,completed,ACC2,1.00",
             "T5,2024-08-05,acme,Wire Transfer,5.00,usd",
+            "T6,2024-08-05,acme,Wire Transfer, 7.25 ,usd,completed,ACC2,0.10",
         ],
     }
     classified = {(r.file_name, r.line_no): r for r in landing.classify_lines(lines_frame(spark, files)).collect()}
@@ -47,6 +48,7 @@ def test_headers_matched_by_name_with_bom_cr_and_extras(spark):
     assert classified[("b.csv", 4)].amount == Decimal("-0.01")
     assert classified[("b.csv", 5)].reason == "bad_number"
     assert classified[("b.csv", 6)].reason == "field_count"
+    assert classified[("b.csv", 7)].amount == Decimal("7.25")
     assert ("b.csv", 3) not in classified
 
 
