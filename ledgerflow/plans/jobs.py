@@ -21,6 +21,7 @@ from ledgerflow.plans import warehouse
 from ledgerflow.schema import FACT_SCHEMA, PARTITION_COLUMNS
 
 KEY = "transaction_id"
+CSV_NULL = r"\N"
 
 
 def _as_date(value: dt.date | str) -> dt.date:
@@ -78,8 +79,11 @@ def csv_writer(df: DataFrame):
 
 
 def write_staged_csv(df: DataFrame, path: str) -> None:
-    """Write cleaned rows as CSV with a header, replacing what ``path`` held."""
-    csv_writer(df).csv(path)
+    """Write cleaned rows as CSV with a header, replacing what ``path`` held.
+
+    A null is written as :data:`CSV_NULL`, so that empty text stays empty text.
+    """
+    csv_writer(df).option("nullValue", CSV_NULL).csv(path)
 
 
 def read_staged_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -89,6 +93,7 @@ def read_staged_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("header", True)
         .option("escape", '"')
         .option("enforceSchema", False)
+        .option("nullValue", CSV_NULL)
         .csv(path)
     )
 
@@ -108,24 +113,6 @@ def clean_transactions_job(
     return CleanResult(staged_path, step_counts(obs))
 
 
-def extract_job(
-    spark: SparkSession, path: str, n: int = 50_000, seed: int = 42
-) -> int:
-    """Generate a synthetic raw batch with faults, check its columns and write it as CSV.
-
-    ``ingest_seq`` is written as a column, since part files do not keep a global
-    order. Returns the number of rows written.
-    """
-    from ledgerflow.schema import validate_schema
-    from ledgerflow.sources.synthetic import generate_raw_batch
-
-    raw = generate_raw_batch(spark, n, seed)
-    validate_schema(raw)
-    seen = Observation("extracted")
-    csv_writer(raw.observe(seen, F.count(F.lit(1)).alias("rows"))).csv(path)
-    return seen.get["rows"]
-
-
 @dataclass
 class IngestResult:
     raw_path: str
@@ -152,7 +139,7 @@ def landing_ingest_job(spark: SparkSession, lines: DataFrame, output: str) -> In
         F.count_if(F.col("reason").isNull()).alias("accepted"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
     )
-    observed.write.mode("overwrite").partitionBy("outcome").parquet(output)
+    observed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("outcome").parquet(output)
     return IngestResult(
         f"{output}/outcome=accepted", f"{output}/outcome=rejected", dict(seen.get)
     )
@@ -204,7 +191,7 @@ def daily_batch_job(
     todays = raw.where(F.col("batch_date") == F.lit(run_date))
     cleaned, obs = observed_clean(todays, run_ts)
     path = run_folder(output_root, run_date)
-    cleaned.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(path)
+    cleaned.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*PARTITION_COLUMNS).parquet(path)
     counts = step_counts(obs)
     written = {"rows_read": counts["rows_read"], "rows_written": counts["after_status"]}
     return CleanResult(path, written)
@@ -251,6 +238,7 @@ def append_staged_batch(
     return warehouse.append_rows(spark, table, run_rows)
 
 
+PROGRESS_FOLDER = "from-"
 PROGRESS_SCHEMA = T.StructType(
     [
         T.StructField("run_date", T.DateType()),
@@ -263,7 +251,7 @@ PROGRESS_SCHEMA = T.StructType(
 def read_progress(spark: SparkSession, progress_path: str) -> DataFrame:
     if not warehouse.path_exists(spark, progress_path):
         return spark.createDataFrame([], PROGRESS_SCHEMA)
-    return spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path)
+    return spark.read.schema(PROGRESS_SCHEMA).option("recursiveFileLookup", True).parquet(progress_path)
 
 
 def backfill_replay(
@@ -275,19 +263,24 @@ def backfill_replay(
     pending run dates are applied in one pass and one publish
     (:func:`ledgerflow.plans.warehouse.replay_dates`), so each affected partition
     is rewritten once rather than once per run date. Every finished run date is
-    recorded with the table's row count after it in a progress log; a restart
-    resumes after the last finished date and gives the same table. Returns the log.
+    recorded with the table's row count after it in a progress log, which changes
+    together with the table; a restart applies what is not recorded. A run date staged
+    late, below one already applied, cannot be replayed in order and is an error.
+    Returns the log.
     """
-    done = read_progress(spark, progress_path).agg(F.max("run_date")).first()[0]
-    dates = [r[0] for r in staged.select("batch_date").distinct().orderBy("batch_date").collect()]
-    pending = [d for d in dates if done is None or d > done]
-    counts = warehouse.replay_dates(spark, table, staged, pending)
-    if counts:
+    warehouse.create_fact_table(spark, table)
+    done = {r[0] for r in read_progress(spark, progress_path).select("run_date").collect()}
+    dates = {r[0] for r in staged.select("batch_date").distinct().collect()}
+    pending = sorted(dates - done)
+    if done and (late := [d.isoformat() for d in pending if d < max(done)]):
+        raise ValueError(f"run dates staged after later ones were applied: {', '.join(late)}")
+
+    def record(counts: dict[dt.date, int]) -> tuple[DataFrame, str]:
         now = dt.datetime.now(dt.timezone.utc)
-        entries = spark.createDataFrame(
-            [(d, c, now) for d, c in sorted(counts.items())], PROGRESS_SCHEMA
-        )
-        entries.coalesce(1).write.mode("append").parquet(progress_path)
+        entries = spark.createDataFrame([(d, c, now) for d, c in sorted(counts.items())], PROGRESS_SCHEMA)
+        return entries, f"{progress_path.rstrip('/')}/{PROGRESS_FOLDER}{pending[0].isoformat()}"
+
+    warehouse.replay_dates(spark, table, staged, pending, record=record)
     return read_progress(spark, progress_path)
 
 

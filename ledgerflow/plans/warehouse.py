@@ -7,27 +7,27 @@ cannot be overwritten while it is being read, so every change follows one patter
 1. the incoming rows are conformed and written to a per-run staging folder;
 2. the affected partitions are found (from the staged rows and from the table, by
    a join on the key or a pushed-down date filter) and only those are scanned;
-3. their new content is written to staging, which cuts the plan's dependency on
-   the table;
-4. the staged content replaces exactly those partitions with a dynamic partition
-   overwrite, and partitions left with no rows are overwritten with an empty file.
-
-A failure before step 4 leaves the table as it was. The publish in step 4 replaces
-partitions one by one, so it is not atomic across partitions; every operation is
-idempotent, so rerunning it after a stop gives the same table. Staging folders live
-below the cluster's shared folder and are removed by the run that made them.
+3. their new content is written in full beside the table;
+4. the new partitions replace the old ones all or none, see
+   :mod:`ledgerflow.plans.publish`.
+
+A failure at any point leaves the table as it was, and after a hard stop the next
+change first undoes what was left open, so a run can always be repeated. Staging
+folders live below the cluster's shared folder and are removed by the run that made
+them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerflow.operators.cleaning import keep_one_per_key
+from ledgerflow.plans.publish import new_folder, path_exists, publish, recover, remove_own_folder, subfolders
 from ledgerflow.schema import FACT_COLUMNS, FACT_SCHEMA, PARTITION_COLUMNS, conform_to_fact
 from ledgerflow.session import work_path
 
@@ -37,27 +37,13 @@ DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 Partition = tuple
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this run created (never a table or input path)."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def create_fact_table(spark: SparkSession, path: str) -> bool:
-    """Create an empty fact table at ``path`` unless one exists; True when created."""
+    """Create an empty fact table at ``path`` unless one exists; True when created.
+
+    Undoes a change of an existing table that a stopped job left half done.
+    """
     if path_exists(spark, path):
+        recover(spark, path)
         return False
     empty = spark.createDataFrame([], FACT_SCHEMA)
     empty.write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(path)
@@ -106,7 +92,7 @@ def _partition_dir(table: str, part: Partition) -> str:
 
 
 CLUSTER_ORDER = [*PARTITION_COLUMNS, "category", "date", KEY]
-ROWS_PER_FILE = 1_000_000
+ROWS_PER_FILE = 8_000_000  # about 160 MB
 
 
 def _stage(df: DataFrame, path: str) -> tuple[DataFrame, set[Partition], int]:
@@ -140,26 +126,26 @@ def clustered(df: DataFrame, rows: int, rows_per_file: int = ROWS_PER_FILE) -> D
 
 
 def publish_partitions(
-    spark: SparkSession, table: str, content: DataFrame, affected: set[Partition], work: str
+    spark: SparkSession, table: str, content: DataFrame, affected: set[Partition], work: str,
+    also: Sequence[tuple[DataFrame, str]] = (), rows_per_file: int = ROWS_PER_FILE,
 ) -> None:
-    """Replace the ``affected`` partitions of ``table`` with ``content``.
+    """Replace the ``affected`` partitions of ``table`` with ``content``, all or none.
 
-    ``content`` must hold the complete new rows of every affected partition. It is
-    written to staging first, then written clustered into the table; partitions it
-    leaves empty are overwritten with an empty file so their old rows disappear.
+    ``content`` must hold the complete new rows of every affected partition; those it
+    leaves empty go. ``also`` names small frames that belong to the same change, each
+    with the folder it is to appear as.
     """
     staged, filled, rows = _stage(content, f"{work}/content")
-    (
-        clustered(staged, rows)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(table)
-    )
-    data_columns = [f for f in FACT_SCHEMA.fields if f.name not in PARTITION_COLUMNS]
-    for part in sorted(affected - filled, key=lambda p: tuple((v is None, v) for v in p)):
-        empty = spark.createDataFrame([], StructType(data_columns))
-        empty.write.mode("overwrite").parquet(_partition_dir(table, part))
+    folder = new_folder(table)
+    clustered(staged, rows, rows_per_file).write.partitionBy(*PARTITION_COLUMNS).parquet(f"{folder}/new")
+    changes = [
+        (_partition_dir(f"{folder}/new", part) if part in filled else None, _partition_dir(table, part))
+        for part in sorted(affected | filled, key=str)
+    ]
+    for i, (frame, target) in enumerate(also):
+        frame.coalesce(1).write.parquet(f"{folder}/also/{i}")
+        changes.append((f"{folder}/also/{i}", target))
+    publish(spark, folder, changes)
 
 
 def table_row_count(spark: SparkSession, table: str) -> int:
@@ -237,6 +223,16 @@ def append_rows(spark: SparkSession, table: str, batch: DataFrame) -> int:
     return table_row_count(spark, table)
 
 
+def _stored_partitions(spark: SparkSession, table: str) -> set[Partition]:
+    """The (year, month) folders that the table has, empty ones included."""
+    value = lambda name: None if name.endswith(DEFAULT_PARTITION) else int(name.partition("=")[2])
+    return {
+        (value(year), value(month))
+        for year in subfolders(spark, table) if "=" in year
+        for month in subfolders(spark, f"{table}/{year}") if "=" in month
+    }
+
+
 def clustered_rewrite(
     spark: SparkSession,
     table: str,
@@ -251,18 +247,10 @@ def clustered_rewrite(
     date. The rewrite is written to staging first and replaces the table only after
     it has succeeded. Returns the row count.
     """
+    recover(spark, table)
     work = work or work_path(spark, "rewrite")
     try:
-        current = read_fact_table(spark, table)
-        rows = current.count()
-        staged, _, _ = _stage(clustered(current, rows, target_rows_per_file), f"{work}/content")
-        (
-            staged.sortWithinPartitions(*CLUSTER_ORDER)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(*PARTITION_COLUMNS)
-            .parquet(table)
-        )
+        publish_partitions(spark, table, read_fact_table(spark, table), _stored_partitions(spark, table), work, rows_per_file=target_rows_per_file)
         return table_row_count(spark, table)
     finally:
         remove_own_folder(spark, work)
@@ -274,6 +262,7 @@ def replay_dates(
     staged: DataFrame,
     run_dates: list[dt.date],
     work: str | None = None,
+    record: Callable[[dict[dt.date, int]], tuple[DataFrame, str]] | None = None,
 ) -> dict[dt.date, int]:
     """Apply :func:`replace_date` for each of ``run_dates`` in ascending order, in one publish.
 
@@ -283,7 +272,8 @@ def replay_dates(
     is computed in one pass, with each row's fate read from a small table of run
     dates (one row per run, broadcast), and the affected partitions are replaced
     once instead of once per run date. Returns the table's row count after each
-    run date, computed from per-run histograms (at most one row per pair of runs).
+    run date, computed from sums per run. ``record`` may turn these counts into a small
+    frame, and name a folder for it, that appears together with the table's change.
     """
     run_dates = sorted(set(run_dates))
     if not run_dates:
@@ -309,18 +299,15 @@ def replay_dates(
         current = read_fact_table(spark, table)
         fact_fate = current.join(deleted_by, F.col("date") == F.col("__d"), "left").drop("__d")
 
-        n = len(run_dates)
-        fact_hist = {r[0]: r[1] for r in fact_fate.groupBy("__del").count().collect()}
-        staged_hist = {
-            (r[0], r[1]): r[2] for r in staged_rows.groupBy("__ins", "__del").count().collect()
-        }
-        counts = {}
-        for k in range(1, n + 1):
-            alive = sum(c for d, c in fact_hist.items() if d is None or d > k)
-            alive += sum(
-                c for (j, d), c in staged_hist.items() if j <= k and (d is None or d <= j or d > k)
-            )
-            counts[run_dates[k - 1]] = alive
+        # A row counts from the run that inserts it until a later run deletes it.
+        steps = fact_fate.select(F.lit(0).alias("run"), F.lit(1).alias("change")).unionAll(
+            fact_fate.where("__del is not null").select("__del", F.lit(-1))
+        ).unionAll(staged_rows.select("__ins", F.lit(1))).unionAll(
+            staged_rows.where("__del > __ins").select("__del", F.lit(-1))
+        )
+        change = {r[0]: r[1] for r in steps.groupBy("run").agg(F.sum("change")).collect()}
+        totals = accumulate(change.get(k, 0) for k in range(len(run_dates) + 1))
+        counts = dict(zip(run_dates, list(totals)[1:], strict=True))
 
         survivors_fact = fact_fate.where(F.col("__del").isNull()).drop("__del")
         keep_staged = F.col("__del").isNull() | (F.col("__del") <= F.col("__ins"))
@@ -328,7 +315,7 @@ def replay_dates(
         deleted = fact_fate.where(F.col("__del").isNotNull())
         affected = _partitions(staged_rows) | _partitions(deleted)
         content = survivors_fact.where(_partition_filter(affected)).unionByName(survivors_staged)
-        publish_partitions(spark, table, content, affected, work)
+        publish_partitions(spark, table, content, affected, work, [record(counts)] if record else [])
         return counts
     finally:
         remove_own_folder(spark, work)

@@ -34,8 +34,10 @@ from ledgerflow.schema import MONEY, RAW_COLUMNS, RAW_LINE_COLUMNS, REQUIRED_COL
 
 MONEY_COLUMNS = ("amount", "fee_amount")
 
-# A comma outside double quotes: one followed by an even number of quotes.
-_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it. A quote is special only where a field begins; such a
+# field goes on past commas to its closing quote, or to the end of the line.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+(?:"[^,]*|$)|[^,]*)'
+_QUOTED = r'^"([^"]*+(?:""[^"]*+)*+)'
 # Plain decimal numbers, optionally signed, with or without thousands separators.
 _PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _GROUPED_NUMBER = r"^[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]*)?$"
@@ -60,14 +62,12 @@ def split_fields(text: Column) -> Column:
     """
 
     def unquote_one(f: Column) -> Column:
-        quoted = f.startswith('"') & f.endswith('"') & (F.char_length(f) >= 2)
-        inner = F.replace(
-            F.substring(f, F.lit(2), F.char_length(f) - F.lit(2)), F.lit('""'), F.lit('"')
-        )
-        return F.when(quoted, inner).otherwise(f)
+        inner = F.regexp_extract(f, _QUOTED, 1)
+        after = F.substring(f, F.char_length(inner) + F.lit(3), F.char_length(f))
+        return F.when(f.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)).otherwise(f)
 
     plain = F.split(text, ",", -1)
-    quoted = F.transform(F.split(text, _FIELD_SEPARATOR, -1), unquote_one)
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1), unquote_one)
     return F.when(F.instr(text, '"') > 0, quoted).otherwise(plain)
 
 
@@ -85,10 +85,7 @@ def is_number(value: Column) -> Column:
 def to_money(value: Column) -> Column:
     """Numeric text to DECIMAL(18,2), rounded half away from zero; null if it does not fit."""
     digits = F.regexp_replace(strip_whitespace(value), ",", "")
-    exact = digits.try_cast("decimal(38,10)")
-    rounded = F.round(exact, 2)
-    fits = F.abs(rounded) < F.lit(10**16)
-    return F.when(fits, rounded.cast(MONEY))
+    return digits.try_cast(MONEY)
 
 
 def headers(lines: DataFrame) -> DataFrame:

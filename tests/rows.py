@@ -90,16 +90,15 @@ def staged_frame(spark, rows):
     return spark.createDataFrame([(s, b, *f) for s, b, f in rows], STAGED_SCHEMA)
 
 
-# Four hand-written sample rows: a negative amount, a missing merchant and category,
-# lower-case names and currencies.
+# Made-up rows: three that cleaning keeps, one without an amount's worth, one not completed.
 def sample_rows():
     return [
-        raw_line("TXN001", "15000.00", "completed", "goldman sachs", "Wire Transfer",
-                 "2024-01-15", "usd", "ACC1234", "15.00", line=2),
-        raw_line("TXN002", "500.00", "completed", "jpmorgan", None,
-                 "2024-02-20", "eur", "ACC5678", "0.50", line=3),
-        raw_line("TXN003", "-100.00", "failed", None, "Card Payment",
-                 "2024-03-10", "gbp", "ACC9012", "0.10", line=4),
-        raw_line("TXN004", "75000.00", "completed", "hsbc", "ACH Payment",
-                 "2024-06-05", "usd", "ACC3456", "75.00", line=5),
+        raw_line("P10", "240.50", merchant="brightwater mills", category="Card Payment",
+                 date="2024-02-29", fee="1.25", line=2),
+        raw_line("P11", "61200.00", merchant="orla & finch", category="International",
+                 date="2024-08-09", currency="chf", fee="30.60", line=3),
+        raw_line("P12", "79.90", merchant=None, category="internal  transfer",
+                 date="2024-11-30", currency="gbp", fee=None, line=4),
+        raw_line("P13", "0.00", merchant="kestrel freight", line=5),
+        raw_line("P14", "410.00", status="pending", merchant="tamsin print", line=6),
     ]

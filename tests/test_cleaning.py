@@ -61,18 +61,15 @@ def test_invalid_amounts_are_dropped(spark):
 def test_sample_rows_after_the_six_steps(spark):
     df = raw_frame(spark, sample_rows())
     out = {r.transaction_id: r for r in cleaning.clean_transactions(df, RUN_TS).collect()}
-    assert set(out) == {"TXN001", "TXN002", "TXN004"}
-    assert out["TXN001"].merchant == "Goldman Sachs"
-    assert out["TXN002"].merchant == "Jpmorgan"
-    assert out["TXN002"].category == "Uncategorized"
-    assert out["TXN004"].category == "Ach Payment"
-    assert {r.currency for r in out.values()} == {"USD", "EUR"}
-    assert out["TXN001"].net_amount == D("14985.00")
-    assert out["TXN002"].net_amount == D("499.50")
-    assert out["TXN004"].net_amount == D("74925.00")
-    assert (out["TXN004"].is_large_transaction, out["TXN001"].is_large_transaction) == (1, 0)
-    assert (out["TXN004"].transaction_year, out["TXN004"].transaction_month) == (2024, 6)
-    assert out["TXN004"].transaction_quarter == 2
+    assert set(out) == {"P10", "P11", "P12"}
+    assert out["P10"].merchant == "Brightwater Mills"
+    assert out["P11"].merchant == "Orla & Finch"
+    assert (out["P12"].merchant, out["P12"].category) == ("Unknown Merchant", "Internal  Transfer")
+    assert {r.currency for r in out.values()} == {"USD", "CHF", "GBP"}
+    assert (out["P10"].net_amount, out["P11"].net_amount) == (D("239.25"), D("61169.40"))
+    assert out["P12"].net_amount is None
+    assert {r.transaction_id for r in out.values() if r.is_large_transaction} == {"P11"}
+    assert (out["P11"].transaction_year, out["P11"].transaction_month, out["P11"].transaction_quarter) == (2024, 8, 3)
     assert all(1 <= r.transaction_quarter <= 4 for r in out.values())
     assert all(r.status == "completed" for r in out.values())
     assert all(r.processed_at == dt.datetime(2025, 1, 1) for r in out.values())

@@ -8,12 +8,12 @@ from rows import RUN_TS, fact_frame, fact_row, raw_frame, raw_line, sample_rows
 
 
 def test_clean_job_stages_csv_and_counts_steps(spark, scratch):
-    raw = raw_frame(spark, sample_rows() + [raw_line("TXN001", "1.00", line=9)])
+    raw = raw_frame(spark, sample_rows() + [raw_line("P10", "1.00", line=9)])
     result = jobs.clean_transactions_job(spark, raw, f"{scratch}/staged", RUN_TS)
     funnel = quality.stage_funnel(raw).first().asDict()
     assert result.counts == funnel
     staged = jobs.read_staged_csv(spark, f"{scratch}/staged")
-    assert sorted(r.transaction_id for r in staged.collect()) == ["TXN001", "TXN002", "TXN004"]
+    assert sorted(r.transaction_id for r in staged.collect()) == ["P10", "P11", "P12"]
     # A second run replaces the staged files.
     jobs.clean_transactions_job(spark, raw.limit(1), f"{scratch}/staged", RUN_TS)
     assert jobs.read_staged_csv(spark, f"{scratch}/staged").count() == 1
@@ -48,14 +48,14 @@ def test_report_job_writes_three_dated_files(spark, scratch):
 def test_end_to_end_rerun_gives_the_same_table(spark, scratch):
     raw = raw_frame(spark, sample_rows())
     table = f"{scratch}/fact"
-    warehouse.append_rows(spark, table, fact_frame(spark, [fact_row("TXN001", "1.00"), fact_row("Z", "2.00")]))
+    warehouse.append_rows(spark, table, fact_frame(spark, [fact_row("P10", "1.00"), fact_row("Z", "2.00")]))
     run = jobs.end_to_end_run(spark, raw, table, f"{scratch}/staged", f"{scratch}/rep", RUN_TS, "2025-01-01")
-    assert run.counts == {"raw_rows": 4, "cleaned_rows": 3, "table_rows": 4}
+    assert run.counts == {"raw_rows": 5, "cleaned_rows": 3, "table_rows": 4}
     before = sorted(map(tuple, warehouse.read_fact_table(spark, table).collect()), key=str)
     jobs.end_to_end_run(spark, raw, table, f"{scratch}/staged", f"{scratch}/rep", RUN_TS, "2025-01-01")
     assert sorted(map(tuple, warehouse.read_fact_table(spark, table).collect()), key=str) == before
     amounts = {r.transaction_id: r.amount for r in warehouse.read_fact_table(spark, table).collect()}
-    assert str(amounts["TXN001"]) == "15000.00" and str(amounts["Z"]) == "2.00"
+    assert str(amounts["P10"]) == "240.50" and str(amounts["Z"]) == "2.00"
 
 
 def test_daily_cloud_run_reloads_the_run_date(spark, scratch):
@@ -76,3 +76,22 @@ def test_command_line_clean_then_load(spark, scratch, data_dir):
     counts = main(["clean", "--raw", raw, "--staged", f"{scratch}/staged", "--run-ts", "2025-01-01T00:00:00"])
     loaded = main(["load", "--staged", f"{scratch}/staged", "--table", f"{scratch}/fact"])
     assert loaded["table_rows"] == counts["after_status"]
+
+
+def test_staging_keeps_empty_text_apart_from_null(spark, scratch):
+    rows = [fact_row("", currency=""), fact_row(None, currency=None), fact_row("A", merchant=" ")]
+    jobs.write_staged_csv(fact_frame(spark, rows), f"{scratch}/staged")
+    got = {(r.transaction_id, r.currency, r.merchant) for r in jobs.read_staged_csv(spark, f"{scratch}/staged").collect()}
+    assert got == {("", "", "Acme Co"), (None, None, "Acme Co"), ("A", "USD", " ")}
+
+
+def test_a_rerun_replaces_the_run_folder_whole(spark, scratch):
+    day = dt.date(2024, 7, 2)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        raw = [raw_line("A", batch=day, date="2024-06-30"), raw_line("B", batch=day, date="2024-07-02")]
+        jobs.daily_batch_job(spark, raw_frame(spark, raw), day, f"{scratch}/out", RUN_TS)
+        again = jobs.daily_batch_job(spark, raw_frame(spark, raw[1:]), day, f"{scratch}/out", RUN_TS)
+        assert [r.transaction_id for r in jobs.read_run_output(spark, again.path).collect()] == ["B"]
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")

@@ -3,6 +3,7 @@ import datetime as dt
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.schema import RAW_COLUMNS
 from ledgerflow.settings import NULL_TOKENS
@@ -163,3 +164,14 @@ def test_ingest_job_writes_raw_rows_and_quarantine_in_one_pass(spark, data_dir,
     again = landing_ingest_job(spark, lines, f"{scratch}/ingest")
     assert again.counts == result.counts
     assert read_ingested(spark, again)[0].count() == result.counts["accepted"]
+
+
+def test_a_quote_is_special_only_where_a_field_begins(spark):
+    lines = ['a,5" pipe,b,c', '"x, ""y""",z', ',"",', '"open, to the end']
+    rows = spark.createDataFrame([(t,) for t in lines], "t string").select(landing.split_fields(F.col("t"))).collect()
+    assert [r[0] for r in rows] == [["a", '5" pipe', "b", "c"], ['x, "y"', "z"], ["", "", ""], ["open, to the end"]]
+
+
+def test_money_is_rounded_once(spark):
+    rows = spark.createDataFrame([("1.00499999999999",), ("1.005",), ("-1.005",), ("1" * 17,)], "t string")
+    assert [str(r[0]) for r in rows.select(landing.to_money(F.col("t"))).collect()] == ["1.00", "1.01", "-1.01", "None"]

@@ -13,14 +13,13 @@ D = Decimal
 def test_sample_rows_reports(spark):
     cleaned = cleaning.clean_transactions(raw_frame(spark, sample_rows()), RUN_TS)
     summary = {r.category: r for r in reports.category_summary(cleaned).collect()}
-    assert summary["Wire Transfer"].volume_pct == D("16.57")
-    assert summary["Uncategorized"].volume_pct == D("0.55")
-    assert summary["Ach Payment"].volume_pct == D("82.87")
+    assert {c: r.volume_pct for c, r in summary.items()} == {
+        "Card Payment": D("0.39"), "International": D("99.48"), "Internal  Transfer": D("0.13"),
+    }
     kpis = reports.executive_kpis(cleaned).first()
-    assert kpis.total_volume == D("90500.00")
-    assert kpis.avg_transaction == D("30166.67")
-    assert kpis.top_merchant == "Hsbc"
-    assert [r.transaction_id for r in reports.large_transactions(cleaned).collect()] == ["TXN004"]
+    assert (kpis.total_volume, kpis.avg_transaction) == (D("61520.40"), D("20506.80"))
+    assert kpis.top_merchant == "Orla & Finch"
+    assert [r.transaction_id for r in reports.large_transactions(cleaned).collect()] == ["P11"]
 
 
 def test_half_up_rounding_is_exact(spark):
