@@ -80,11 +80,11 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 5, min_share
         .groupBy(F.col("doc_id").alias("dropped doc_id"), F.col("text_hash").alias("dropped text_hash"))
         .agg(F.array_sort(F.collect_set("line_no")).alias("dropped lines"))
     )
-    split, gone = F.split("text", "\n"), F.col("`dropped lines`")
+    split, gone = F.split(documents.text, "\n"), dropped["dropped lines"]
     # Lines are kept in runs between the dropped ones, which are in order.
     ends = F.concat(F.array(F.lit(-1)), gone, F.array(F.size(split)))
     starts = F.slice(ends, 1, F.size(ends) - 1)
     runs = F.transform(starts, lambda at, i: F.slice(split, at + 2, F.get(ends, i + 1) - at - 1))
-    text = F.when(gone.isNull(), F.col("text")).otherwise(F.array_join(F.flatten(runs), "\n"))
+    text = F.when(gone.isNull(), documents.text).otherwise(F.array_join(F.flatten(runs), "\n"))
     same = reduce(Column.__and__, [documents.doc_id.eqNullSafe(dropped["dropped doc_id"]), F.xxhash64(documents.text) == dropped["dropped text_hash"]])
-    return documents.join(dropped, same, "left").withColumn("text", text).select(*(F.col(f"`{c}`") for c in documents.columns))
+    return documents.join(dropped, same, "left").select(*(text.alias(c) if c == "text" else documents[f"`{c}`"] for c in documents.columns))
