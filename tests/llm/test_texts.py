@@ -75,7 +75,7 @@ def test_fingerprint_groups_equal_brute_force(spark):
 
 
 def test_lines_recur_only_in_different_company(spark):
-    clean = [f"first words of text {chr(97 + i)} {chr(98 + i)}\nlast words end {chr(97 + i)}" for i in range(8)]
+    clean = [f"{chr(97 + i)} begins this text\n{chr(98 + i)} ends it here" for i in range(8)]
     notice = "this made up notice was printed on day {} of the year by nobody"
     shared = [t.replace("\n", f"\n{notice.format(i)}\n") for i, t in enumerate(clean)]
     copies = ["one whole text\nthat was copied\nmany times over"] * 8
