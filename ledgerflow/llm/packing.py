@@ -8,6 +8,7 @@ that are powers of two, which need no padding.
 """
 
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -20,28 +21,53 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 WINDOW = 2048
 ID_BYTES = 4
 MAX_CACHED_WORDS = 500_000
+MAX_CACHED_LENGTH = 64
+LETTERS = "".join(map(chr, [*range(ord("a"), ord("z") + 1), *range(ord("ß"), ord("÷")), *range(ord("ø"), ord("ÿ") + 1)]))
+PLAIN_WORD = re.compile(rf"([{LETTERS}]+)([.,;:!?%#$&]*)")
 
 
 class WordIds(dict):
-    """Little-endian 32-bit ids of words between spaces, for tokenizers that never join such words."""
+    """Little-endian 32-bit ids of words between spaces, for tokenizers that never join such words.
+
+    Most words are letters and perhaps marks after them. Where the tokenizer lower-cases
+    letters and parts them from marks, such a word goes straight to its merge model.
+    """
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.model = self.tokenizer.model
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in LETTERS}
+        self.direct = all(self._merged(w.lower()) + self._whole(".,") == self._whole(w + ".,") for w in ("Words", "GRÖSSE", "élève"))
+
+    def _whole(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _merged(self, letters: str) -> bytes:
+        return b"".join([t.id.to_bytes(ID_BYTES, "little") for t in self.model.tokenize(letters.translate(self.letters))])
+
+    def __missing__(self, word: str) -> bytes:
+        plain = PLAIN_WORD.fullmatch(word.lower()) if self.direct else None
+        if plain is None:
+            found = self._whole(word)
+        elif plain[2]:
+            found = self[plain[1]] + self[plain[2]]
+        elif plain[1] != word:
+            found = self[plain[1]]
+        else:
+            found = self._merged(word)
+        if len(self) < MAX_CACHED_WORDS and len(word) <= MAX_CACHED_LENGTH:
+            self[word] = found
+        return found
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        unseen = list({word for row in words for word in row if word not in self})
-        if len(self) + len(unseen) > MAX_CACHED_WORDS:
-            self.clear()
-            unseen = list({word for row in words for word in row})
-        for word, found in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False), strict=True):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, row)) for row in words]
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=2)
@@ -155,7 +181,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int = 1, w
             for start in range(0, len(batch), 500):
                 part = batch.iloc[start : start + 500]
                 done = []
-                for doc_id, ids in zip(part["doc_id"], words.encode(part["text"].tolist()), strict=True):
+                for doc_id, ids in zip(part["doc_id"], map(words.encode, part["text"]), strict=True):
                     done += rows(packer.add(Piece(doc_id, 0, ids + end, len(ids) // ID_BYTES + 1)))
                 yield pd.DataFrame(done, columns=names)
         yield pd.DataFrame(list(rows(packer.rest())), columns=names)
