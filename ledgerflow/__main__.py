@@ -18,10 +18,11 @@ from __future__ import annotations
 import argparse
 import json
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.plans import jobs, warehouse
 from ledgerflow.session import apply_recommended_conf
+from ledgerflow.sources.csvfiles import read_run_date_csv
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -31,6 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("--raw", required=True)
     clean.add_argument("--staged", required=True)
     clean.add_argument("--run-ts")
+    clean.add_argument("--run-date", help="with --csv: the run date whose folder is read")
     load = sub.add_parser("load", help="upsert a staged CSV set into the fact table")
     load.add_argument("--staged", required=True)
     load.add_argument("--table", required=True)
@@ -43,6 +45,8 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--out", required=True)
     batch.add_argument("--run-date", required=True)
     batch.add_argument("--run-ts")
+    for job in (clean, batch):
+        job.add_argument("--csv", action="store_true", help="--raw holds one folder of CSV files per run date")
     reload = sub.add_parser("daily-load", help="reload one run date in the fact table")
     reload.add_argument("--staged", required=True)
     reload.add_argument("--table", required=True)
@@ -57,13 +61,22 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def _raw_rows(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Raw rows of a Parquet table, or of landed CSV files whose run date is given."""
+    if not args.csv:
+        return spark.read.parquet(args.raw)
+    if not args.run_date:
+        raise SystemExit("--csv needs --run-date")
+    return read_run_date_csv(spark, args.raw, args.run_date)
+
+
 def main(argv: list[str] | None = None) -> dict:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"ledgerflow-{args.job}").getOrCreate()
     apply_recommended_conf(spark)
     if args.job == "clean":
         result = jobs.clean_transactions_job(
-            spark, spark.read.parquet(args.raw), args.staged, args.run_ts
+            spark, _raw_rows(spark, args), args.staged, args.run_ts
         ).counts
     elif args.job == "load":
         result = {"table_rows": jobs.load_job(spark, args.staged, args.table)}
@@ -73,7 +86,7 @@ def main(argv: list[str] | None = None) -> dict:
         result = {"table_rows": out.table_rows, "files": out.files, "kpis": out.kpis}
     elif args.job == "daily-batch":
         out = jobs.daily_batch_job(
-            spark, spark.read.parquet(args.raw), args.run_date, args.out, args.run_ts
+            spark, _raw_rows(spark, args), args.run_date, args.out, args.run_ts
         )
         result = {"path": out.path, **out.counts}
     elif args.job == "daily-load":

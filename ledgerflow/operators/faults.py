@@ -1,8 +1,8 @@
 """Fault injection: a faulty copy of a clean table, for testing the cleaning steps.
 
 Out of ``n`` input rows, exactly ``int(0.03 n)`` distinct rows are copied once to
-the end, then exactly ``int(0.04 n)`` merchants and ``int(0.02 n)`` categories are
-blanked and exactly ``int(0.01 n)`` amounts negated (the fee left alone), each set
+the end, then names are blanked until exactly ``int(0.04 n)`` merchants and
+``int(0.02 n)`` categories are null (more only where more were null before) and exactly ``int(0.01 n)`` amounts negated (the fee left alone), each set
 chosen independently. Picks depend only on the seed and the rows, never on how
 the input is partitioned.
 
@@ -32,17 +32,16 @@ def dense_sequence(
     Rows are range-partitioned into slices of about ``rows_per_slice`` rows (at
     least one per core). The numbered result is checkpointed to the cluster's
     checkpoint folder so the numbering is computed once, even if an executor is
-    lost afterwards.
+    lost afterwards. Spark removes that copy once nothing refers to it, if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
     """
     spark = df.sparkSession
     parts = max(1, spark.sparkContext.defaultParallelism)
     if rows is not None:
         parts = max(parts, -(-rows // rows_per_slice))
-    keyed = df.withColumns({f"__o{i}": c for i, c in enumerate(order)})
-    keys = [f"__o{i}" for i in range(len(order))]
     local = (
-        keyed.repartitionByRange(parts, *keys)
-        .sortWithinPartitions(*keys)
+        df.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__mid", F.monotonically_increasing_id())
         .checkpoint()
@@ -62,7 +61,7 @@ def dense_sequence(
     return (
         local.join(F.broadcast(offsets.select("__pid", "__offset", "__base")), "__pid")
         .withColumn(name, (F.col("__offset") + F.col("__mid") - F.col("__base")).cast("long"))
-        .drop("__pid", "__mid", "__offset", "__base", *keys)
+        .drop("__pid", "__mid", "__offset", "__base")
     )
 
 
@@ -77,9 +76,37 @@ def _coprime_step(n: int, seed: int, salt: int) -> tuple[int, int]:
     return a, b
 
 
-def _picked(seq: Column, n: int, k: int, seed: int, salt: int) -> Column:
+def shuffled(seq: Column, n: int, seed: int, salt: int) -> Column:
+    """A permutation of 0..n-1, exact for any number of rows."""
     a, b = _coprime_step(n, seed, salt)
-    return ((seq * F.lit(a) + F.lit(b)) % F.lit(n)) < F.lit(k)
+    whole = lambda c: c.cast("decimal(19,0)")
+    return ((whole(seq) * whole(F.lit(a)) + F.lit(b)) % whole(F.lit(n))).cast("long")
+
+
+def _first_places(places: DataFrame, wanted: int, n: int, bins: int = 4096) -> int:
+    """The bound below which exactly ``wanted`` of the distinct ``place`` values in 0..n-1 lie.
+
+    Narrows the range by counts per bin, so at most ``bins`` rows reach the driver at a time.
+    """
+    low, width = 0, n
+    while wanted > 0 and width > 1:
+        step = -(-width // bins)
+        inside = places.where((F.col("place") >= low) & (F.col("place") < low + width))
+        found = dict(inside.groupBy(F.expr(f"(place - {low}) div {step}")).count().collect())
+        bin_no = 0
+        while bin_no < bins and found.get(bin_no, 0) < wanted:
+            wanted -= found.get(bin_no, 0)
+            bin_no += 1
+        low, width = low + bin_no * step, step
+    return low + 1 if wanted > 0 else low
+
+
+def _blanked(rows: DataFrame, name: str, nulls: int, n: int, seed: int, salt: int) -> Column:
+    """``name``, null in exactly ``nulls`` of the ``n`` rows; those that are null already count."""
+    place = shuffled(F.col(SEQ), n, seed, salt)
+    filled = rows.where(F.col(name).isNotNull()).select(place.alias("place"))
+    missing = max(0, nulls - (n - filled.count()))
+    return F.when(place >= _first_places(filled, missing, n), F.col(name))
 
 
 def inject_faults(
@@ -105,19 +132,14 @@ def inject_faults(
         content = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
         ordered = dense_sequence(df, [content, *[F.col(c) for c in df.columns]], rows=n)
     k_dup = int(duplicate_share * n)
-    a, b = _coprime_step(n, seed, 1)
-    perm = (F.col(SEQ) * F.lit(a) + F.lit(b)) % F.lit(n)
-    copies = ordered.where(perm < F.lit(k_dup)).withColumn(SEQ, F.lit(n) + perm)
-    rows = ordered.unionByName(copies)
-    total = n + k_dup
-    seq = F.col(SEQ)
-    blank_merchant = _picked(seq, total, int(merchant_null_share * n), seed, 2)
-    blank_category = _picked(seq, total, int(category_null_share * n), seed, 3)
-    negate = _picked(seq, total, int(negative_share * n), seed, 4)
+    place = shuffled(F.col(SEQ), n, seed, 1)
+    copies = ordered.where(place < k_dup).withColumn(SEQ, F.lit(n) + place)
+    rows, total = ordered.unionByName(copies), n + k_dup
+    negate = shuffled(F.col(SEQ), total, seed, 4) < int(negative_share * n)
     return rows.withColumns(
         {
-            "merchant": F.when(blank_merchant, F.lit(None)).otherwise(F.col("merchant")),
-            "category": F.when(blank_category, F.lit(None)).otherwise(F.col("category")),
+            "merchant": _blanked(rows, "merchant", int(merchant_null_share * n), total, seed, 2),
+            "category": _blanked(rows, "category", int(category_null_share * n), total, seed, 3),
             "amount": F.when(negate, -F.abs(F.col("amount"))).otherwise(F.col("amount")),
         }
     ).select(*df.columns, SEQ)

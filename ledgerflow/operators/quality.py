@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerflow import settings
 from ledgerflow.functions.text import normalize_status
 from ledgerflow.operators.cleaning import dedupe_keep_first
-from ledgerflow.schema import ARRIVAL_ORDER, FACT_COLUMNS, RAW_COLUMNS, RAW_LINE_COLUMNS
+from ledgerflow.schema import ARRIVAL_ORDER, FACT_COLUMNS, RAW_COLUMNS
 
 KEY = "transaction_id"
 
@@ -47,15 +47,33 @@ def stage_funnel(
     return read.crossJoin(steps)
 
 
+LINE_FLAGS = {
+    "null_merchant": lambda: F.col("merchant").isNull(),
+    "null_category": lambda: F.col("category").isNull(),
+    "null_amount": lambda: F.col("amount").isNull(),
+    "nonpositive_amount": lambda: F.coalesce(F.col("amount") <= 0, F.lit(False)),
+    "null_date": lambda: F.col("date").isNull(),
+}
+
+
+def line_flags(raw: DataFrame) -> DataFrame:
+    """What the quality profile needs of each line: its place, its id and one flag per check."""
+    flags = [flag().alias(name) for name, flag in LINE_FLAGS.items()]
+    return raw.select(*ARRIVAL_ORDER, KEY, *flags)
+
+
 def raw_quality_profile(raw: DataFrame) -> DataFrame:
-    """Per run date: rows, distinct and null ids, repeats, null columns, bad amounts.
+    """Per run date: rows, distinct and null ids, repeats, null columns, bad amounts."""
+    return profile_of_flags(line_flags(raw))
+
+
+def profile_of_flags(flags: DataFrame) -> DataFrame:
+    """The quality profile from :func:`line_flags`.
 
-    One scan: the lines are first grouped by every column (nulls equal), which
-    collapses exact repeats on the map side, and every count is then an aggregate
-    of those groups per run date; exact_repeat_rows is the row count less the
-    number of distinct whole rows.
+    Lines of the same file and number are copies. They are grouped first, which the
+    map side combines; every count is then an aggregate of those groups.
     """
-    copies = raw.groupBy(*RAW_LINE_COLUMNS).agg(F.count(F.lit(1)).alias("__c"))
+    copies = flags.groupBy(*flags.columns).agg(F.count(F.lit(1)).alias("__c"))
     c = F.col("__c")
 
     def rows_where(cond: Column) -> Column:
@@ -66,11 +84,7 @@ def raw_quality_profile(raw: DataFrame) -> DataFrame:
         F.count_distinct(KEY).alias("distinct_ids"),
         rows_where(F.col(KEY).isNull()).alias("null_ids"),
         (F.sum(c) - F.count(F.lit(1))).cast("bigint").alias("exact_repeat_rows"),
-        rows_where(F.col("merchant").isNull()).alias("null_merchant"),
-        rows_where(F.col("category").isNull()).alias("null_category"),
-        rows_where(F.col("amount").isNull()).alias("null_amount"),
-        rows_where(F.col("amount") <= 0).alias("nonpositive_amount"),
-        rows_where(F.col("date").isNull()).alias("null_date"),
+        *[rows_where(F.col(name)).alias(name) for name in LINE_FLAGS],
     ).select(
         "batch_date",
         "row_count",

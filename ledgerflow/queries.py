@@ -205,7 +205,9 @@ def approx_merchant_heavy_hitters(
 
 
 def landing_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return landing.landing_csv_ingest(landing_lines(spark, root))
+    """Ingest all landed lines into a raw table and a quarantine; return the raw table."""
+    result = jobs.landing_ingest_job(spark, landing_lines(spark, root), work_path(spark, "landing"))
+    return jobs.read_ingested(spark, result)[0]
 
 
 def landing_bad_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Read landed or staged CSV files directly from storage.
 
 Files are read with their header, every column as text, and then selected by
-name and typed, so a file whose columns come in another order than the schema is
-still read correctly as long as all files read together share one header. The
+name and typed. All files read together must share one header, in any order of
+columns; reading fails on a file whose header differs, so no column is taken for
+another. The
 missing-value tokens of :data:`ledgerflow.settings.NULL_TOKENS` become null and
 money is rounded half away from zero to two places.
 """
@@ -21,7 +22,8 @@ from ledgerflow.sources.landing import is_number, null_token, to_money
 def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Raw transaction rows from the CSV files at ``path`` (a file, folder or glob).
 
-    Adds ``file_name`` (the file each row came from). A non-numeric amount or fee
+    Adds ``file_name`` (the file each row came from) and ``line_no``, which rises with
+    the row's place in its file, so that the rows can be cleaned in arrival order. A non-numeric amount or fee
     is read as null; use the landing parser to quarantine such lines instead.
     ``multi_line`` allows quoted newlines but stops Spark from splitting files.
     """
@@ -29,6 +31,7 @@ def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = False) -> Da
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", multi_line)
+        .option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -40,7 +43,14 @@ def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = False) -> Da
         if c in ("amount", "fee_amount"):
             v = F.when(is_number(v), to_money(v))
         cols.append(v.alias(c))
-    return text.select(*cols, F.col("_metadata.file_name").alias("file_name"))
+    # A row takes a byte at least, so its number within a task stays below the size of
+    # the part of the file that the task reads, and parts follow each other.
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return text.select(
+        *cols,
+        F.col("_metadata.file_name").alias("file_name"),
+        (F.col("_metadata.file_block_start") + row).alias("line_no"),
+    )
 
 
 def read_run_date_csv(spark: SparkSession, root: str, run_date: dt.date | str) -> DataFrame:

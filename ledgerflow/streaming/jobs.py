@@ -4,9 +4,9 @@ Sources are folders of Parquet files that land over time (one or more files per
 run date); ``maxFilesPerTrigger`` bounds each micro-batch. Every job keeps its
 progress in a checkpoint folder, so a restart neither repeats nor loses output.
 
-Per-id state (each id's first line) and per-category totals are Spark stateful
-streaming aggregations, kept in the state store. Other jobs use ``foreachBatch``, which gives each micro-batch the
-full batch DataFrame API. Outputs are written per epoch (``epoch=<id>`` folders,
+Per-id state (the first line seen of each id) is a Spark stateful streaming
+aggregation, kept in the state store. The other jobs use ``foreachBatch``, which
+gives each micro-batch the full batch DataFrame API. Outputs are written per epoch (``epoch=<id>`` folders,
 replaced when an epoch is replayed after a failure) and each epoch reads only the
 outputs of earlier epochs, so a replayed epoch produces exactly what it produced
 the first time.
@@ -15,7 +15,8 @@ the first time.
 from __future__ import annotations
 
 import datetime as dt
-from pyspark.sql import DataFrame, SparkSession, Window
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +28,6 @@ from ledgerflow.schema import (
     ARRIVAL_ORDER,
     FACT_COLUMNS,
     FACT_SCHEMA,
-    RAW_LINE_COLUMNS,
     RAW_LINE_SCHEMA,
     STAGED_SCHEMA,
     TOTAL,
@@ -85,17 +85,17 @@ def stream_clean_ingest(
     """Clean raw lines continuously; each transaction id is considered once, ever.
 
     A stateful streaming aggregation keyed by id keeps, in the state store, only
-    the arrival key (run date, file, line) of each id's first line and the time of
-    the micro-batch that brought it (``current_timestamp()`` is fixed per
+    the arrival key (run date, file, line) of the first line seen of each id and the
+    time of the micro-batch that brought it (``current_timestamp()`` is fixed per
     micro-batch, also on replay), so the state stays small however long the lines
     are. In update mode every micro-batch receives the ids it touched; those whose
     first line arrived in this very micro-batch are new. Their lines are fetched
     from the source by arrival key (a read pruned to the run dates involved), go
     through the remaining cleaning steps, stamped with the time the micro-batch
-    ran, and are appended to ``{output}/rows``.
+    ran, and are appended to ``{output}/rows``. ``{output}/firsts`` holds the keys.
     """
-    rows_root = f"{output}/rows"
-    first = F.struct(*[F.col(c) for c in ARRIVAL_ORDER], F.col("__seen_at"))
+    rows_root, firsts_root = f"{output}/rows", f"{output}/firsts"
+    first = F.struct("__seen_at", *ARRIVAL_ORDER)
     firsts = (
         file_stream(spark, source, RAW_LINE_SCHEMA, max_files_per_trigger)
         .withColumn("__seen_at", F.current_timestamp())
@@ -105,11 +105,16 @@ def stream_clean_ingest(
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         bs = batch.sparkSession
-        ran_at = dt.datetime.now(dt.timezone.utc)
         new = batch.where(F.col("__first.__seen_at") == F.col("__now")).select(
-            *[F.col(f"__first.{c}").alias(c) for c in ARRIVAL_ORDER]
+            *[F.col(f"__first.{c}").alias(c) for c in ARRIVAL_ORDER],
+            F.unix_micros("__now").alias("__ran_at"),
         )
-        dates = [r[0] for r in new.select("batch_date").distinct().collect()]
+        # The keys are read twice; written once, they run the stateful step once.
+        new.write.mode("overwrite").parquet(_epoch_dir(firsts_root, epoch_id))
+        new = bs.read.schema(new.schema).parquet(_epoch_dir(firsts_root, epoch_id))
+        runs = new.select("batch_date", "__ran_at").distinct().collect()
+        dates = [r.batch_date for r in runs]
+        ran_at = dt.datetime.fromtimestamp(runs[0][1] / 1e6 if runs else 0, dt.timezone.utc)
         lines = (
             bs.read.schema(RAW_LINE_SCHEMA)
             .parquet(source)
@@ -157,43 +162,53 @@ def stream_category_totals(
 ) -> StreamingQuery:
     """Running per-category totals of the cleaned stream, published after each micro-batch.
 
-    The counts and sums are a stateful streaming aggregation (state in the
-    checkpoint); each micro-batch receives the complete, updated aggregate (one row
-    per category), derives the average and the share of the running total and
-    publishes it as ``{totals}/epoch=<id>``.
+    ``{totals}/sums`` holds one small set of category sums for each epoch of the
+    cleaned rows. A micro-batch only says which of these epochs have new files; their
+    sums are computed again from all their rows and replaced. An epoch that the
+    cleaning stream wrote again after a stop therefore counts once. The totals over
+    all epochs are published as ``{totals}/published/epoch=<id>``.
     """
-    root = f"{cleaned_output}/rows"
+    root, sums_root = f"{cleaned_output}/rows", f"{totals}/sums"
     schema = T.StructType(FACT_SCHEMA.fields + [T.StructField(EPOCH, T.LongType())])
-    sums = (
-        file_stream(spark, root, schema, max_files_per_trigger)
-        .groupBy("category")
-        .agg(
-            F.count(F.lit(1)).alias("transaction_count"),
-            F.sum("amount").alias("total_volume"),
-            F.sum("fee_amount").alias("total_fees"),
-            F.sum("net_amount").alias("net_volume"),
-        )
-    )
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        # The batch is the complete aggregate, one row per category.
-        whole = F.sum("total_volume").over(Window.partitionBy()).cast(TOTAL)
-        out = batch.withColumn("__whole", whole).select(
+        bs = batch.sparkSession
+        changed = [_epoch_dir(root, r[0]) for r in batch.select(EPOCH).distinct().collect()]
+        if changed:
+            rows = bs.read.schema(schema).option("basePath", root).parquet(*changed)
+            sums = rows.groupBy(EPOCH, "category").agg(
+                F.count(F.lit(1)).alias("transaction_count"),
+                *[F.sum(amount).cast(TOTAL).alias(name) for name, amount in SUMMED.items()],
+            )
+            (
+                sums.repartition(EPOCH).write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic").partitionBy(EPOCH).parquet(sums_root)
+            )
+        if not warehouse.path_exists(bs, sums_root):
+            return
+        kept = bs.read.schema(SUMS_SCHEMA).parquet(sums_root).groupBy("category").agg(
+            F.sum("transaction_count").alias("transaction_count"),
+            *[F.sum(name).cast(TOTAL).alias(name) for name in SUMMED],
+        )
+        whole = kept.agg(F.sum("total_volume").cast(TOTAL).alias("__whole"))
+        out = kept.crossJoin(F.broadcast(whole)).select(
             "category",
             "transaction_count",
-            F.col("total_volume").cast(TOTAL).alias("total_volume"),
-            money_average(F.col("total_volume"), F.col("transaction_count")).alias(
-                "avg_transaction"
-            ),
-            F.col("total_fees").cast(TOTAL).alias("total_fees"),
-            F.col("net_volume").cast(TOTAL).alias("net_volume"),
+            "total_volume",
+            money_average(F.col("total_volume"), F.col("transaction_count")).alias("avg_transaction"),
+            "total_fees",
+            "net_volume",
             money_share_pct(F.col("total_volume"), F.col("__whole")).alias("volume_pct"),
         )
-        out.coalesce(1).write.mode("overwrite").parquet(_epoch_dir(totals, epoch_id))
+        out.coalesce(1).write.mode("overwrite").parquet(_epoch_dir(f"{totals}/published", epoch_id))
 
     query = (
-        sums.writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        # Files of an epoch written again are gone; its folder is read whole above.
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("ignoreMissingFiles", True)
+        .parquet(root)
+        .writeStream.foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -201,6 +216,17 @@ def stream_category_totals(
     return _run(query, wait)
 
 
+#: The summed columns of the totals, and what each sums.
+SUMMED = {"total_volume": "amount", "total_fees": "fee_amount", "net_volume": "net_amount"}
+
+SUMS_SCHEMA = T.StructType(
+    [
+        T.StructField("category", T.StringType()),
+        T.StructField("transaction_count", T.LongType()),
+        *[T.StructField(name, TOTAL) for name in SUMMED],
+    ]
+)
+
 TOTALS_SCHEMA = T.StructType(
     [
         T.StructField("category", T.StringType()),
@@ -217,7 +243,8 @@ TOTALS_SCHEMA = T.StructType(
 
 def latest_totals(spark: SparkSession, totals: str) -> DataFrame:
     """The most recently published category totals."""
-    df = spark.read.schema(TOTALS_SCHEMA).option("basePath", totals).parquet(totals)
+    root = f"{totals}/published"
+    df = spark.read.schema(TOTALS_SCHEMA).option("basePath", root).parquet(root)
     latest = df.agg(F.max(EPOCH).alias("__latest"))
     return (
         df.join(F.broadcast(latest), F.col(EPOCH) == F.col("__latest"))
@@ -239,7 +266,7 @@ def stream_raw_quality(
 ) -> StreamingQuery:
     """Keep per-run-date quality counts up to date as raw lines land.
 
-    Landed lines are kept in ``{output}/landed``, partitioned by run date and epoch.
+    The place, id and flags of each landed line are kept in ``{output}/landed``, partitioned by run date and epoch.
     After each micro-batch the profile of every run date it touched is recomputed
     from all lines of that date landed so far (a partition-pruned read) and
     published as ``{output}/profile/epoch=<id>``; a date's newest row is its profile.
@@ -250,7 +277,7 @@ def stream_raw_quality(
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         bs = batch.sparkSession
         (
-            batch.select(*RAW_LINE_COLUMNS)
+            quality.line_flags(batch)
             .withColumn(EPOCH, F.lit(epoch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -260,15 +287,15 @@ def stream_raw_quality(
         touched = [r[0] for r in batch.select("batch_date").distinct().collect()]
         if not touched:
             return
-        full = T.StructType(RAW_LINE_SCHEMA.fields + [T.StructField(EPOCH, T.LongType())])
+        flags = quality.line_flags(batch).schema
         landed = (
-            bs.read.schema(full)
+            bs.read.schema(T.StructType([*flags.fields, T.StructField(EPOCH, T.LongType())]))
             .option("basePath", landed_root)
             .parquet(landed_root)
             .where(F.col("batch_date").isin(touched) & (F.col(EPOCH) <= epoch_id))
-            .select(*RAW_LINE_COLUMNS)
+            .select(*flags.names)
         )
-        quality.raw_quality_profile(landed).write.mode("overwrite").parquet(
+        quality.profile_of_flags(landed).write.mode("overwrite").parquet(
             _epoch_dir(profile_root, epoch_id)
         )
 

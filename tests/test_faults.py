@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.faults import dense_sequence, inject_faults
+from ledgerflow.operators.faults import dense_sequence, inject_faults, shuffled
 
 
 def test_exact_fault_counts_and_partition_independence(spark, data_dir):
@@ -10,14 +10,19 @@ def test_exact_fault_counts_and_partition_independence(spark, data_dir):
     rows = out.collect()
     assert len(rows) == n + int(0.03 * n)
     assert sorted(r.ingest_seq for r in rows) == list(range(len(rows)))
-    base_merchant_nulls = fact.where(F.col("merchant").isNull()).count()
-    assert out.where(F.col("merchant").isNull()).count() <= base_merchant_nulls + int(0.04 * n)
-    negatives = out.where(F.col("amount") < 0).count()
-    assert negatives == int(0.01 * n)
+    assert 0 < fact.where(F.col("merchant").isNull()).count() < int(0.04 * n)
+    assert sum(r.merchant is None for r in rows) == int(0.04 * n)
+    assert sum(r.category is None for r in rows) == int(0.02 * n)
+    assert sum(r.amount < 0 for r in rows) == int(0.01 * n)
     again = inject_faults(fact.repartition(5), seed=7)
     assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, again.collect()), key=str)
-    copies = out.where(F.col("ingest_seq") >= n).count()
-    assert copies == int(0.03 * n)
+
+
+def test_picks_hold_for_ten_billion_rows(spark):
+    n = 10**10
+    last = spark.range(n - 100, n).select(shuffled(F.col("id"), n, 42, 1).alias("place")).collect()
+    assert len({r.place for r in last}) == 100
+    assert all(0 <= r.place < n for r in last)
 
 
 def test_dense_sequence_numbers_every_row_once(spark):

@@ -97,3 +97,22 @@ def test_stream_upsert_matches_one_batch_upsert(spark, scratch):
     assert a == b
     assert {(r[0], r[4]) for r in b} == {
         ("A", Decimal("4.00")), ("B", Decimal("100.00")), ("C", Decimal("3.00"))}
+
+
+def test_line_that_arrives_late_does_not_emit_an_id_again(spark, scratch):
+    day1, day2 = dt.date(2024, 7, 1), dt.date(2024, 7, 2)
+    src = land(spark, f"{scratch}/src", [
+        spark.createDataFrame([raw_line("A", "5.00", batch=day2)], RAW_LINE_SCHEMA),
+        spark.createDataFrame([raw_line("A", "9.00", batch=day1)], RAW_LINE_SCHEMA),
+    ])
+    streams.stream_clean_ingest(spark, f"{src}/*", f"{scratch}/out", f"{scratch}/ckpt")
+    assert [r.amount for r in streams.cleaned_stream_rows(spark, f"{scratch}/out").collect()] == [Decimal("5.00")]
+
+
+def test_totals_count_an_epoch_written_again_once(spark, scratch):
+    out, totals, ckpt = f"{scratch}/out", f"{scratch}/totals", f"{scratch}/ckpt"
+    for _ in range(2):
+        fact_frame(spark, [fact_row("A", "5.00")]).write.mode("overwrite").parquet(f"{out}/rows/epoch=0")
+        streams.stream_category_totals(spark, out, totals, ckpt)
+        row = streams.latest_totals(spark, totals).first()
+        assert (row.transaction_count, row.total_volume) == (1, Decimal("5.00"))
