@@ -73,8 +73,7 @@ def latest_row_per_id(
 def dedupe_any(df: DataFrame, key: str = KEY) -> DataFrame:
     """One arbitrary row per transaction id, null ids forming one id.
 
-    Cheaper than :func:`dedupe_keep_first` when the survivor does not matter: it is
-    a hash aggregate with map-side combining and needs no sort.
+    For when the survivor does not matter: an aggregate that combines on the map side.
     """
     return df.dropDuplicates([key])
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow import settings
 from ledgerflow.functions.text import normalize_status
-from ledgerflow.operators.cleaning import dedupe_keep_first
+from ledgerflow.operators.cleaning import dedupe_keep_first, latest_row_per_id
 from ledgerflow.schema import ARRIVAL_ORDER, FACT_COLUMNS, RAW_COLUMNS
 
 KEY = "transaction_id"
@@ -265,3 +265,33 @@ def late_arrival_profile(raw: DataFrame, late_after_days: int = 2) -> DataFrame:
         F.count_if(lag >= late_after_days).alias("late_rows"),
         F.max(lag).cast("int").alias("max_lag_days"),
     )
+
+
+def reconcile_staged_to_fact(staged: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Per staged run date, what a finished load left out or stored with other values.
+
+    Each id is judged by its latest staged row (largest ``stage_seq``; null ids form one
+    id) and counts for that row's run date. A table row stored twice counts twice.
+    """
+    others = [c for c in FACT_COLUMNS if c != KEY]
+    latest = latest_row_per_id(staged, order=("stage_seq",)).select(
+        "batch_date",
+        F.col(KEY).alias("staged_id"),
+        F.struct(*[
+            F.when(F.col(c) != "", F.col(c)).alias(c) if c in ("merchant", "category") else F.col(c) for c in others
+        ]).alias("staged_values"),
+    )
+    stored = loaded.select(KEY, F.struct(*others).alias("stored_values"), F.lit(True).alias("found"))
+    joined = latest.join(stored, F.col("staged_id").eqNullSafe(F.col(KEY)), "left")
+    differs = F.col("found") & ~F.col("staged_values").eqNullSafe(F.col("stored_values"))
+
+    def counted(rows: DataFrame, **flags: Column) -> DataFrame:
+        names = ("staged_ids", "missing_ids", "changed_rows")
+        return rows.select("batch_date", *[flags.get(n, F.lit(0)).cast("int").alias(n) for n in names])
+
+    marks = (
+        counted(staged)
+        .unionAll(counted(latest, staged_ids=F.lit(1)))
+        .unionAll(counted(joined, missing_ids=F.col("found").isNull(), changed_rows=F.coalesce(differs, F.lit(False))))
+    )
+    return marks.groupBy("batch_date").agg(*[F.sum(c).alias(c) for c in marks.columns[1:]])

@@ -242,3 +242,11 @@ def currency_summary(fact: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("total_volume").desc(), F.col("currency").asc_nulls_first())
     )
+
+
+def account_velocity(fact: DataFrame, min_count: int = 2, min_volume: Decimal = settings.LARGE_TRANSACTION_THRESHOLD) -> DataFrame:
+    """Accounts that move at least ``min_volume`` in at least ``min_count`` rows on one day."""
+    days = fact.where(F.col("account_id").isNotNull() & F.col("date").isNotNull()).groupBy("account_id", "date").agg(
+        F.count(F.lit(1)).alias("transaction_count"), F.sum("amount").cast(TOTAL).alias("total_volume")
+    )
+    return days.where((F.col("transaction_count") >= min_count) & (F.col("total_volume") >= F.lit(min_volume)))

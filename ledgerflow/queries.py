@@ -201,6 +201,16 @@ def approx_merchant_heavy_hitters(
     return sketches.merchant_heavy_hitters(cleaned_transactions(spark, root), share)
 
 
+def reconcile_staged_to_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Check the table read back after loading (``fact_loaded``) against the staged rows."""
+    loaded = spark.read.parquet(f"{root}/fact_loaded.parquet")
+    return quality.reconcile_staged_to_fact(staged_rows(spark, root), loaded)
+
+
+def account_velocity(spark: SparkSession, root: str) -> DataFrame:
+    return reports.account_velocity(fact_rows(spark, root))
+
+
 # Landed CSV files ------------------------------------------------------------------------
 
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("txn_raw", "landing_lines", "txn_staged", "fact_txn")
+TABLES = ("txn_raw", "landing_lines", "txn_staged", "fact_loaded", "fact_txn")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
