@@ -109,22 +109,43 @@ def _open(elements: list[Element], parent: int, tag: str, attributes: str) -> in
 
 
 def best_path(html: str) -> str | None:
-    """Path of the container with the most text of its own; None if the page has no text.
+    """Path of the container that holds the main text; None if the page has no text.
 
     Text counts in full for its nearest container and half as much for each further
     one, so a container of several like parts wins over each part. Links do not count.
+    The best container is then widened by the text around it, see :func:`_widened`.
     """
     elements, texts = parse(html)
-    held = [0.0] * len(elements)
+    plain, links = [0] * len(elements), [0] * len(elements)
     for index, linked, text in texts:
-        if not linked and not elements[index].omitted:
-            held[index] += len(text.strip())
+        if not elements[index].omitted:
+            (links if linked else plain)[index] += len(text.strip())
+    held = [float(size) for size in plain]
     for index in range(len(elements) - 1, 0, -1):  # a child always follows its parent
         if not elements[index].omitted:
-            held[elements[index].parent] += held[index] / 2
+            parent = elements[index].parent
+            held[parent] += held[index] / 2
+            plain[parent] += plain[index]
+            links[parent] += links[index]
     scores = [(size * (1.5 if e.tag in PREFERRED else 1.0), -i) for i, (e, size) in enumerate(zip(elements, held, strict=True))]
     score, index = max(scores)
-    return elements[-index].path if score else None
+    return elements[_widened(elements, plain, links, -index)].path if score else None
+
+
+def _widened(elements: list[Element], plain: list[int], links: list[int], index: int) -> int:
+    """The outermost container around ``index`` that adds more text than links, else ``index`` itself.
+
+    So a headline, a lead or a second part beside the largest one is kept. Where the page
+    marks its article or main part, the text outside that is no part of it.
+    """
+    around = [index]
+    while elements[around[-1]].parent >= 0:
+        around.append(elements[around[-1]].parent)
+    marked = [i for i, above in enumerate(around) if elements[above].tag in PREFERRED]
+    for above in around[1 : marked[-1] + 1 if marked else None]:
+        if plain[above] - plain[index] > links[above] - links[index]:
+            index = above
+    return index
 
 
 def extract(html: str, paths: list[str]) -> str:

@@ -125,3 +125,18 @@ def test_pages_follow_the_paths_of_their_host(spark):
     rows = [(i, "http://a.example/x" if i < 6 else None, h) for i, h in enumerate(htmls)]
     out = page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in out} == {i: f"Head Text & more {i} of it" for i in range(6)} | {6: "", 7: "", 8: "only"}
+
+
+def test_text_beside_the_largest_container_is_kept(spark):
+    # Made-up layouts, each on a host of its own.
+    long, menu = "long text " * 60, '<div class="list"><a href="/a">One page</a> <a href="/b">Another page</a></div>'
+    cases = {
+        f'<article><h1>Head</h1><p>lead</p><div class="entry-content">{long}</div></article>': f"Head lead {long}",
+        f'<article><h1>Head</h1><div><div class="entry">{long}</div></div></article><div class="end">Printed here</div>': f"Head {long}",
+        f'{menu}<div><div class="one">{long}</div><div class="two">{long[:400]}</div></div>': f"{long}{long[:400]}",
+        f'{menu}<div class="one">{long}</div>': long,
+    }
+    rows = [(i, f"http://{i}.example/{k}", f"<body>{html}") for i, html in enumerate(cases) for k in range(3)]
+    out = page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(out) == len(rows)
+    assert {r.page_id: r.text for r in out} == {i: text.strip() for i, text in enumerate(cases.values())}
