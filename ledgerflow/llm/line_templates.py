@@ -3,9 +3,12 @@
 A line goes down the tree by its number of tokens and its first tokens; digits are a
 variable field everywhere. Below that, a longer line belongs to its own wording and to
 four generalised templates, each of which leaves one quarter of the remaining tokens
-open. A template that many documents hold among different neighbouring lines is
-boilerplate, and its lines are dropped. The lines that copies of one document share
-have the same neighbours in each copy and stay, since dropping them would lose the text.
+open. A template that many documents hold in different surroundings is boilerplate, and
+its lines are dropped. The surroundings of a line are the nearest lines that few
+documents hold, so each line of a fixed header or footer is seen beside the varied texts
+it was added to. Copies of one document, edited ones too, have few or no lines of their
+own; they count as one surrounding, and what they share stays, since dropping it would
+lose the text.
 
 Everything is a DataFrame expression; lines travel as hashes, and a text is moved once.
 """
@@ -14,13 +17,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LEADING = 2
 QUARTERS = 4
+END_TOKENS = 8
 MIN_GENERALISED_TOKENS = 8
 MAX_BROADCAST_TEMPLATES = 200_000
+OWN_SHARE = 0.25  # of a document's lines; with fewer of its own it is a copy
 
 
 def _tokens(line: Column) -> Column:
@@ -38,19 +43,45 @@ def _templates(tokens: Column) -> Column:
     return F.when(count >= MIN_GENERALISED_TOKENS, F.array(own, *open_ones)).otherwise(F.array(own))
 
 
+def _ends(tokens: Column) -> Column:
+    """Hashes of a longer line's first and last tokens, one of which an edited copy of the line mostly keeps."""
+    first, last = (F.xxhash64(F.lit(i), F.slice(tokens, start, END_TOKENS)) for i, start in ((-2, 1), (-3, -END_TOKENS)))
+    return F.when(F.size(tokens) > END_TOKENS, F.array(first, last)).otherwise(F.array().cast("array<bigint>"))
+
+
 def template_lines(documents: DataFrame) -> DataFrame:
-    """``(doc_id, text_hash, line_no, template, company)`` for each template of each line that is not blank.
+    """``(doc_id, text_hash, lines)``: ``line_no``, ``templates`` and ``ends`` of each line that is not blank."""
+    tokens = F.transform(F.split("text", "\n"), _tokens)
+    parsed = F.transform(tokens, lambda t, i: F.struct(i.alias("line_no"), F.when(F.array_join(t, "") != "", _templates(t)).alias("templates"), _ends(t).alias("ends")))
+    return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.filter(parsed, lambda line: line.templates.isNotNull()).alias("lines"))
+
+
+def shared_lines(documents: DataFrame, min_documents: int) -> DataFrame:
+    """``(doc_id, text_hash, line_no, template, company)`` for each template that ``min_documents`` documents hold.
 
-    ``company`` stands for the branches of the lines before and after.
+    ``company`` stands for the nearest lines before and after that fewer documents hold.
+    A line whose first or last tokens are shared counts as held too, as an edited copy.
+    ``company`` is null in a copy: a document with less than ``OWN_SHARE`` of other lines.
     """
-    lines = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.transform(F.split("text", "\n"), _tokens).alias("lines"))
-    branches = lines.withColumn("branches", F.transform("lines", lambda t: F.xxhash64(F.size(t), F.slice(t, 1, LEADING))))
-    company = lambda i: F.xxhash64(F.get(F.col("branches"), i - 1), F.get(F.col("branches"), i + 1))
-    parsed = F.transform("lines", lambda t, i: F.struct(i.alias("line_no"), _templates(t).alias("templates"), company(i).alias("company"), (F.array_join(t, "") == "").alias("blank")))
+    texts = template_lines(documents)
+    held = F.explode(F.array_distinct(F.concat(F.flatten("lines.templates"), F.flatten("lines.ends")))).alias("shared")
+    shared = texts.select(held).groupBy("shared").count().where(F.col("count") >= min_documents).select("shared").checkpoint()
+    if shared.count() <= MAX_BROADCAST_TEMPLATES:
+        shared = F.broadcast(shared)
+    wording = lambda i: F.get(F.get(F.col("lines.templates"), i), F.lit(0))
+    placed = F.transform("lines", lambda line, i: F.struct(i.alias("place"), line.line_no.alias("line_no"), wording(i - 1).alias("before"), wording(i + 1).alias("after"), F.concat(line.templates, line.ends).alias("templates"), F.size(line.templates).alias("count")))
+    document = ["doc_id", "text_hash"]
     return (
-        branches.select("doc_id", "text_hash", F.explode(parsed).alias("line"))
-        .where(~F.col("line.blank"))
-        .select("doc_id", "text_hash", "line.line_no", "line.company", F.explode("line.templates").alias("template"))
+        texts.select(*document, F.size("lines").alias("size"), F.explode(placed).alias("line"))
+        .select(*document, "size", "line.place", "line.line_no", "line.before", "line.after", "line.count", F.posexplode("line.templates").alias("number", "template"))
+        .join(shared, F.col("template") == F.col("shared"), "left_semi")
+        # Shared lines that follow each other are one block, with the same surroundings.
+        .withColumn("rank", F.dense_rank().over(Window.partitionBy(*document).orderBy("place")))
+        .withColumn("block", F.col("place") - F.col("rank"))
+        .withColumn("own", F.col("size") - F.max("rank").over(Window.partitionBy(*document)))
+        .withColumns({c: f(c, "place").over(Window.partitionBy(*document, "block")) for c, f in (("before", F.min_by), ("after", F.max_by))})
+        .where(F.col("number") < F.col("count"))
+        .select(*document, "line_no", "template", F.when(F.col("own") >= OWN_SHARE * F.col("size"), F.xxhash64("before", "after")).alias("company"))
     )
 
 
@@ -71,7 +102,7 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 5, min_share
     that is null stays null; one that loses every line becomes empty. Rows with the
     same ``doc_id`` are each treated for their own text.
     """
-    lines = template_lines(documents)
+    lines = shared_lines(documents, min_documents).checkpoint()
     recurring = recurring_templates(lines, min_documents, min_share).checkpoint()
     if recurring.count() <= MAX_BROADCAST_TEMPLATES:
         recurring = F.broadcast(recurring)

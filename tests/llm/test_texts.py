@@ -87,6 +87,16 @@ def test_lines_recur_only_in_different_company(spark):
     assert line_templates.drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_blocks_of_fixed_lines_recur(spark):
+    # Made-up texts: unrelated ones with a header and a footer of several lines, and near copies with a title of their own.
+    names = [chr(97 + i) * 3 for i in range(12)]
+    clean = [f"{n} begins this text\n\n{n} goes on\n{n} ends it here" for n in names]
+    framed = [f"Our paper\nprinted daily\n{t}\n\nAll rights reserved\nWrite to us\nor call" for t in clean]
+    copies = [f"{n} has this title\n" + "\n".join(f"{w} line of a copied text" for w in ("first", "second", "third", "fourth", "fifth")) for n in names]
+    out = line_templates.drop_recurring_lines(documents(spark, [*framed, *copies]))
+    assert {r.doc_id: r.text for r in out.collect()} == dict(enumerate([*(t + "\n" for t in clean), *copies]))
+
+
 def test_languages_and_quality_of_stored_and_odd_texts(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     net = language.learn_languages(docs.where("doc_id % 2 = 0"))
