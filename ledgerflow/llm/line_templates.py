@@ -86,12 +86,18 @@ def shared_lines(documents: DataFrame, min_documents: int) -> DataFrame:
 
 
 def recurring_templates(lines: DataFrame, min_documents: int, min_share: float) -> DataFrame:
-    """Templates met in at least ``min_documents`` different companies, and in one for ``min_share`` of their lines."""
+    """``(recurring, in_copies)``: templates met in at least ``min_documents`` different companies.
+
+    A document counts once, however often it repeats a line. ``in_copies`` tells whether the
+    lines go from copies too: not if the companies are fewer than ``min_share`` of the copies,
+    which then hold the line as part of their own text.
+    """
     return (
-        lines.groupBy("template", "company").count()
-        .groupBy("template").agg(F.count("*").alias("companies"), F.sum("count").alias("lines"))
-        .where((F.col("companies") >= min_documents) & (F.col("companies") >= min_share * F.col("lines")))
-        .select(F.col("template").alias("recurring"))
+        lines.groupBy("doc_id", "text_hash", "template").agg(F.min("company").alias("company"))
+        .groupBy("template", "company").count()
+        .groupBy("template").agg(F.count("*").alias("companies"), F.sum(F.when(F.col("company").isNull(), F.col("count")).otherwise(0)).alias("copies"))
+        .where(F.col("companies") >= min_documents)
+        .select(F.col("template").alias("recurring"), (F.col("companies") >= min_share * F.col("copies")).alias("in_copies"))
     )
 
 
@@ -107,7 +113,8 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 5, min_share
     if recurring.count() <= MAX_BROADCAST_TEMPLATES:
         recurring = F.broadcast(recurring)
     dropped = (
-        lines.join(recurring, F.col("template") == F.col("recurring"), "left_semi")
+        lines.join(recurring, F.col("template") == F.col("recurring"))
+        .where(F.col("company").isNotNull() | F.col("in_copies"))
         .groupBy(F.col("doc_id").alias("dropped doc_id"), F.col("text_hash").alias("dropped text_hash"))
         .agg(F.array_sort(F.collect_set("line_no")).alias("dropped lines"))
     )

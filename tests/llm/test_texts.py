@@ -97,6 +97,17 @@ def test_blocks_of_fixed_lines_recur(spark):
     assert {r.doc_id: r.text for r in out.collect()} == dict(enumerate([*(t + "\n" for t in clean), *copies]))
 
 
+def test_copies_and_repeats_keep_no_line_in_other_texts(spark):
+    # Made-up texts: a notice in unrelated ones, in one that repeats it, and in one copied many times.
+    names = [chr(97 + i) * 3 for i in range(8)]
+    clean = [f"{n} begins this text\n{n} ends it here" for n in names]
+    noted = [t.replace("\n", "\nPlease note\n") for t in clean]
+    repeats = "\nPlease note\n".join(f"{a}{b} says" for a in names for b in names)
+    copies = ["one whole text\nPlease note\nthat was copied\nmany times over"] * 200
+    out = line_templates.drop_recurring_lines(documents(spark, [*noted, repeats, *copies]))
+    assert {r.doc_id: r.text for r in out.collect()} == dict(enumerate([*clean, repeats.replace("\nPlease note", ""), *copies]))
+
+
 def test_languages_and_quality_of_stored_and_odd_texts(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     net = language.learn_languages(docs.where("doc_id % 2 = 0"))
