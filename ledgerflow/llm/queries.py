@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import language, line_templates, packing, page_text, pieces, quality, simhash, toxicity, vector_duplicates, vector_search
+from ledgerflow.llm import language, line_templates, packing, page_text, pieces, quality, simhash, source_mix, toxicity, vector_duplicates, vector_search
 from ledgerflow.llm.samples import id_remainder
 
 
@@ -84,3 +84,10 @@ def piece_encodings(spark: SparkSession, root: str) -> DataFrame:
 def vector_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of equally labelled vectors with a cosine of at least 0.93."""
     return vector_duplicates.near_duplicate_vectors(_table(spark, root, "embeddings"), 0.93)
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How many words a mix of the sources, weighted 5, 2, 1 in turn, takes of each document."""
+    documents = _table(spark, root, "documents").withColumn("sources", F.array("source"))
+    mixed = source_mix.mix_sources(documents, weights=(5, 2, 1))
+    return mixed.select("doc_id", "size", F.col("source_sizes")[0].alias("source_size"), F.col("targets")[0].alias("target"), (F.col("size") * F.col("uses")[0]).alias("taken"))
