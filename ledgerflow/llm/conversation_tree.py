@@ -68,7 +68,7 @@ def conversation_tree(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     rows = turns.select(
         "conv_id", "position", F.floor(F.col("position") / TURNS_PER_PART).alias("part"), F.regexp_count("text", F.lit(WORD)).alias("words"),
         F.xxhash64("position", "role", "text").alias("one"), F.xxhash64(F.lit("second"), "text", "position", "role").alias("two"),
-    ).withColumns({f"own {lane}": F.col(lane) for lane in lanes})
+    ).withColumns({f"own {lane}": F.col(lane) for lane in lanes}).checkpoint()  # texts are read once
     places = _running(rows, [F.col("position")], lanes, F.bit_xor, lambda a, b: a.bitwiseXOR(b))
     above = [F.col(lane).bitwiseXOR(F.col(f"own {lane}")) for lane in lanes]
     members = (
@@ -82,7 +82,7 @@ def conversation_tree(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     children = nodes.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
     parents = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
     nodes = nodes.join(children, "node", "left").fillna(0, ["n_children"])
-    own = nodes.select("node", "parent", "n_children", F.when(F.col("n_children") == 0, 1).otherwise(0).cast("long").alias("n_leaves"), ((F.col("n_convs") - 1) * F.col("words")).alias("saved_tokens"))
+    own = nodes.select("node", "parent", "depth", "n_children", F.when(F.col("n_children") == 0, 1).otherwise(0).cast("long").alias("n_leaves"), ((F.col("n_convs") - 1) * F.col("words")).alias("saved_tokens"))
     ends = members.groupBy("conv_id").agg(F.max_by("node", "depth").alias("node"))
     return (
         nodes.join(subtree_totals(own, ["n_leaves", "saved_tokens"]), "node")
@@ -97,31 +97,34 @@ def _name(one: Column | str, two: Column | str) -> Column:
 
 
 def subtree_totals(tree: DataFrame, values: list[str]) -> DataFrame:
-    """``(node, *values)``: the sums of ``values`` over each node's subtree in ``tree(node, parent, n_children, *values)``.
+    """``(node, *values)``: the sums of ``values`` over each node's subtree in ``tree(node, parent, depth, n_children, *values)``.
 
     The parent of the root is null. Each state holds, beside a node's own sums so far, what
     is added on the way up to its parent (``up``): the sums of the nodes spliced out there.
     """
     ups = [f"up {v}" for v in values]
     both = list(zip(values, ups, strict=True))
-    state = tree.select("node", "parent", F.col("n_children").alias("n"), *values, *[F.lit(0).cast("long").alias(u) for u in ups]).checkpoint()
+    state = tree.select("node", "parent", "depth", F.col("n_children").alias("n"), *values, *[F.lit(0).cast("long").alias(u) for u in ups]).checkpoint()
+    bits = max(1, int(state.agg(F.max("depth")).first()[0] or 0).bit_length())
     finished, spliced, turn = [], [], 0
     while True:
-        turn += 1
         # Rake: a node without children is finished, and its total goes to its parent.
         finished.append(state.where("n = 0").select("node", *values))
         gains = state.where("n = 0").groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("gone"), *[F.sum(F.col(v) + F.col(u)).alias(f"gained {v}") for v, u in both])
         state = (
             state.where("n > 0").join(gains, "node", "left")
-            .select("node", "parent", (F.col("n") - F.coalesce("gone", F.lit(0))).alias("n"), *[(F.col(v) + F.coalesce(f"gained {v}", F.lit(0))).alias(v) for v in values], *ups)
+            .select("node", "parent", "depth", (F.col("n") - F.coalesce("gone", F.lit(0))).alias("n"), *[(F.col(v) + F.coalesce(f"gained {v}", F.lit(0))).alias(v) for v in values], *ups)
             .checkpoint()
         )
         if state.isEmpty():
             break
-        # Compress: of the nodes with one child, take out some of which no two are neighbours.
-        coin = F.xxhash64(F.lit(turn), "node") % 2 == 0
-        single = state.where((F.col("n") == 1) & F.col("parent").isNotNull() & coin).select(F.col("node").alias("parent"), F.col("parent").alias("top"), *[F.col(c).alias(f"own {c}") for c in [*values, *ups]])
-        out = state.where(~coin).join(single, "parent")
+        # Compress: of the nodes with one child, take out those that have a bit of their depth
+        # unset and their child has it set. No two of them are neighbours. With the lowest bit
+        # first, this halves a chain in each round; and some bit is so for every such node.
+        bit = F.getbit("depth", F.lit(turn % bits)) == 1
+        turn += 1
+        single = state.where((F.col("n") == 1) & F.col("parent").isNotNull() & ~bit).select(F.col("node").alias("parent"), F.col("parent").alias("top"), *[F.col(c).alias(f"own {c}") for c in [*values, *ups]])
+        out = state.where(bit).join(single, "parent")
         spliced.append(out.select(F.col("parent").alias("node"), F.col("node").alias("child"), *[(F.col(f"own {v}") + F.col(u)).alias(v) for v, u in both]))
         nothing = [F.lit(0).cast("long").alias(f"more {u}") for u in ups]
         more = [(F.col(f"own {v}") + F.col(f"own {u}")).alias(f"more {u}") for v, u in both]
@@ -129,7 +132,7 @@ def subtree_totals(tree: DataFrame, values: list[str]) -> DataFrame:
         changes = out.select(F.inline(F.array(gone, F.struct("node", "top", *more))))
         state = (
             state.join(changes.withColumn("changed", F.lit(True)), "node", "left").where("changed is null or top is not null")
-            .select("node", F.coalesce("top", "parent").alias("parent"), "n", *values, *[(F.col(u) + F.coalesce(f"more {u}", F.lit(0))).alias(u) for u in ups])
+            .select("node", F.coalesce("top", "parent").alias("parent"), "depth", "n", *values, *[(F.col(u) + F.coalesce(f"more {u}", F.lit(0))).alias(u) for u in ups])
             .checkpoint()
         )
     found = finished[0]
