@@ -106,41 +106,40 @@ def subtree_totals(tree: DataFrame, values: list[str]) -> DataFrame:
     both = list(zip(values, ups, strict=True))
     state = tree.select("node", "parent", "depth", F.col("n_children").alias("n"), *values, *[F.lit(0).cast("long").alias(u) for u in ups]).checkpoint()
     bits = max(1, int(state.agg(F.max("depth")).first()[0] or 0).bit_length())
-    finished, spliced, turn = [], [], 0
+    finished, spliced, turn = [state.where("n = 0").select("node", *values)], [], 0
     while True:
-        # Rake: a node without children is finished, and its total goes to its parent.
-        finished.append(state.where("n = 0").select("node", *values))
-        gains = state.where("n = 0").groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("gone"), *[F.sum(F.col(v) + F.col(u)).alias(f"gained {v}") for v, u in both])
-        state = (
-            state.where("n > 0").join(gains, "node", "left")
-            .select("node", "parent", "depth", (F.col("n") - F.coalesce("gone", F.lit(0))).alias("n"), *[(F.col(v) + F.coalesce(f"gained {v}", F.lit(0))).alias(v) for v in values], *ups)
+        # Rake: a node without children is finished, and goes after its total has gone to its parent.
+        kept = F.col("n") > 0
+        below = state.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(
+            F.count_if(kept).alias("left"), *[F.min(F.when(kept, F.col(c))).alias(f"child {c}") for c in ["node", "depth", *ups]],
+            *[F.coalesce(F.sum(F.when(~kept, F.col(v) + F.col(u))), F.lit(0)).alias(f"gained {v}") for v, u in both],
+        )
+        # Compress: of the nodes with one child, those are spliced out that have a bit of their
+        # depth unset and their child has it set. No two of them are neighbours. With the lowest
+        # bit first, this halves a chain in each round; and some bit is so for every such node.
+        bit = lambda depth: F.getbit(depth, F.lit(turn % bits)) == 1
+        out = (F.col("left") == 1) & F.col("parent").isNotNull() & ~bit("depth") & bit("child depth")
+        raked = (
+            state.where(kept).join(below, "node")
+            .withColumns({v: F.col(v) + F.col(f"gained {v}") for v in values})
+            .select("node", "parent", "depth", F.col("left").alias("n"), *values, *ups, F.coalesce(out, F.lit(False)).alias("out"), "child node", *[f"child {u}" for u in ups])
             .checkpoint()
         )
-        if state.isEmpty():
-            break
-        # Compress: of the nodes with one child, take out those that have a bit of their depth
-        # unset and their child has it set. No two of them are neighbours. With the lowest bit
-        # first, this halves a chain in each round; and some bit is so for every such node.
-        bit = F.getbit("depth", F.lit(turn % bits)) == 1
         turn += 1
-        single = state.where((F.col("n") == 1) & F.col("parent").isNotNull() & ~bit).select(F.col("node").alias("parent"), F.col("parent").alias("top"), *[F.col(c).alias(f"own {c}") for c in [*values, *ups]])
-        out = state.where(bit).join(single, "parent")
-        spliced.append(out.select(F.col("parent").alias("node"), F.col("node").alias("child"), *[(F.col(f"own {v}") + F.col(u)).alias(v) for v, u in both]))
-        nothing = [F.lit(0).cast("long").alias(f"more {u}") for u in ups]
-        more = [(F.col(f"own {v}") + F.col(f"own {u}")).alias(f"more {u}") for v, u in both]
-        gone = F.struct(F.col("parent").alias("node"), F.lit(None).cast("string").alias("top"), *nothing)
-        changes = out.select(F.inline(F.array(gone, F.struct("node", "top", *more))))
-        state = (
-            state.join(changes.withColumn("changed", F.lit(True)), "node", "left").where("changed is null or top is not null")
-            .select("node", F.coalesce("top", "parent").alias("parent"), "depth", "n", *values, *[(F.col(u) + F.coalesce(f"more {u}", F.lit(0))).alias(u) for u in ups])
-            .checkpoint()
+        if raked.isEmpty():
+            break
+        finished.append(raked.where("n = 0").select("node", *values))
+        spliced.append(raked.where("out").select("node", F.col("child node").alias("child"), *[(F.col(v) + F.col(f"child {u}")).alias(v) for v, u in both]))
+        links = raked.where("out").select(F.col("child node").alias("node"), F.col("parent").alias("new parent"), *[(F.col(v) + F.col(u)).alias(f"more {u}") for v, u in both])
+        state = raked.where("not out").join(links, "node", "left").select(
+            "node", F.coalesce("new parent", "parent").alias("parent"), "depth", "n", *values, *[(F.col(u) + F.coalesce(f"more {u}", F.lit(0))).alias(u) for u in ups]
         )
     found = finished[0]
     for more in finished[1:]:
         found = found.union(more)
     for out in reversed(spliced):
-        below = found.select(F.col("node").alias("child"), *[F.col(v).alias(f"child {v}") for v in values])
-        found = found.union(out.join(below, "child").select("node", *[(F.col(v) + F.col(f"child {v}")).alias(v) for v in values]).checkpoint())
+        totals = found.select(F.col("node").alias("child"), *[F.col(v).alias(f"child {v}") for v in values])
+        found = found.union(out.join(totals, "child").select("node", *[(F.col(v) + F.col(f"child {v}")).alias(v) for v in values]).checkpoint())
     return found
 
 
