@@ -152,11 +152,12 @@ def id_digests(ends: DataFrame) -> DataFrame:
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            starts = (batch.node != batch.node.shift()).cumsum()
-            for node, ids in batch.groupby(starts, sort=False):
-                for i in range(0, len(ids), IDS_PER_PIECE):
-                    piece = ids.iloc[i : i + IDS_PER_PIECE]
-                    yield pd.DataFrame({"node": [piece.node.iloc[0]], "first": [piece.conv_id.iloc[0]], "ids": [",".join(map(str, piece.conv_id))]})
+            made: list[tuple[str, int, list[str]]] = []
+            for node, conv in zip(batch.node, batch.conv_id, strict=True):
+                if not made or made[-1][0] != node or len(made[-1][2]) == IDS_PER_PIECE:
+                    made.append((node, conv, []))
+                made[-1][2].append(str(conv))
+            yield pd.DataFrame([(node, first, ",".join(ids)) for node, first, ids in made], columns=["node", "first", "ids"])
 
     def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         node, digest = None, hashlib.sha256()
