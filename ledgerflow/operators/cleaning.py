@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow import settings
-from ledgerflow.functions.dates import date_parts, parse_iso_date
+from ledgerflow.functions.dates import ISO_DATE, date_parts, parse_date, parse_iso_date
 from ledgerflow.functions.money import net_amount
 from ledgerflow.functions.text import (
     clean_name,
@@ -95,17 +95,19 @@ def impute_missing_values(
     return df.fillna({"merchant": merchant_fill, "category": category_fill})
 
 
-def standardize_formats(df: DataFrame, strict_dates: bool = False) -> DataFrame:
+def standardize_formats(
+    df: DataFrame, strict_dates: bool = False, date_formats: Sequence[str] = (ISO_DATE,)
+) -> DataFrame:
     """Normalise the text columns and read the date.
 
     merchant and category are stripped of outer Unicode whitespace and title-cased
     by letter runs; currency is stripped and upper-cased; status is stripped and
-    lower-cased; ``date`` is read as ISO ``YYYY-MM-DD``. Nulls stay null and
-    whitespace-only text becomes ``''``.
+    lower-cased; ``date`` is read by the first of ``date_formats`` that fits, ISO
+    ``YYYY-MM-DD`` alone by default. Nulls stay null and whitespace-only text becomes ``''``.
     """
     date_col = F.col("date")
     if not isinstance(df.schema["date"].dataType, T.DateType):
-        date_col = parse_iso_date(date_col, strict=strict_dates)
+        date_col = parse_date(date_col, date_formats, strict=strict_dates)
     return df.withColumns(
         {
             "date": date_col,
@@ -194,12 +196,49 @@ def clean_transactions(
     order: Sequence[str | Column] = ARRIVAL_ORDER,
     threshold: Decimal = settings.LARGE_TRANSACTION_THRESHOLD,
     strict_dates: bool = False,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """Raw lines to one cleaned, enriched fact row per transaction id.
 
     Runs dedupe, amount check, fill, standardise, status filter and enrich in that
     order and shapes the result as the fact table stores it (an empty merchant or
-    category stored as null). One lazy plan with one shuffle.
+    category stored as null), with the columns of the raw line named in ``also``. One
+    lazy plan with one shuffle.
     """
     enriched = clean_steps(raw, run_ts, order, threshold, strict_dates)["enrich"]
-    return conform_to_fact(enriched)
+    return conform_to_fact(enriched, also=also)
+
+
+def shape_lines(lines: DataFrame, run_ts: dt.datetime | str | None = None, also: Sequence[str] = ()) -> DataFrame:
+    """Fact rows from raw lines that are already chosen: filled, standardised and enriched, none dropped."""
+    enriched = enrich_transactions(standardize_formats(impute_missing_values(lines)), run_ts=run_ts)
+    return conform_to_fact(enriched, also=also)
+
+
+def replayed_runs(raw: DataFrame, run_ts: dt.datetime | str | None = None) -> DataFrame:
+    """The fact rows that cleaning and upserting every run date in turn would leave.
+
+    Within a run, the first line of an id counts and may be dropped by a later step; over
+    the runs, the latest one whose line survived wins. So two rankings give the result in
+    one pass, however many runs there are. Null ids form one id. Both rankings keep one row
+    per id and map partition before they shuffle.
+    """
+    firsts = (
+        raw.withColumn("__rank", F.row_number().over(Window.partitionBy(KEY, "batch_date").orderBy("file_name", "line_no")))
+        .where(F.col("__rank") == 1).drop("__rank")
+    )
+    survivors = filter_completed(remove_invalid_amounts(firsts))
+    return shape_lines(keep_one_per_key(survivors, KEY, ["batch_date"], last=True), run_ts)
+
+
+def latest_line_changes(raw: DataFrame, run_ts: dt.datetime | str | None = None) -> DataFrame:
+    """What the last line of each id asks of the fact table: fact rows with a flag ``removed``.
+
+    A line that is no longer completed removes the id; a completed one with a positive
+    amount replaces it. Ids whose last line is completed without a valid amount, and null
+    ids, ask for nothing.
+    """
+    last = latest_row_per_id(raw.where(F.col(KEY).isNotNull()))
+    removed = ~F.coalesce(normalize_status(F.col("status")) == settings.COMPLETED_STATUS, F.lit(False))
+    asked = last.withColumn("removed", removed).where(F.col("removed") | (F.col("amount") > 0))
+    return shape_lines(asked, run_ts, also=["removed"])

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow import settings
@@ -47,6 +47,32 @@ def stage_funnel(
     return read.crossJoin(steps)
 
 
+def cleaning_rejects(raw: DataFrame) -> DataFrame:
+    """Every raw row that gives no cleaned row, with the first cleaning step that drops it.
+
+    ``reason`` is ``duplicate`` (not the first line of its id; of equal copies of a first
+    line all but one), ``invalid_amount`` or ``not_completed``. The first line of each id
+    comes from an aggregate, and rows find it by their place in the files, not by id: so
+    an id with very many rows, such as the null one, is never gathered in one task.
+    """
+    place = ["batch_date", "file_name", "line_no"]
+    firsts = raw.groupBy(KEY).agg(F.min(_arrival()).alias("first")).select(
+        F.col(KEY).alias("__id"), *[F.col(f"first.{c}").alias(c) for c in place]
+    )
+    # Rows of one place are copies of a line, few at most.
+    copy = F.row_number().over(Window.partitionBy(*place).orderBy(KEY))
+    rows = raw.select(KEY, "amount", "status", *place).withColumn("__copy", copy)
+    found = rows.join(firsts.withColumn("__first", F.lit(True)), place, "left")
+    first = F.col("__first").isNotNull() & F.col("__id").eqNullSafe(F.col(KEY)) & (F.col("__copy") == 1)
+    completed = F.coalesce(normalize_status(F.col("status")) == settings.COMPLETED_STATUS, F.lit(False))
+    reason = (
+        F.when(~first, F.lit("duplicate"))
+        .when(~F.coalesce(F.col("amount") > 0, F.lit(False)), F.lit("invalid_amount"))
+        .when(~completed, F.lit("not_completed"))
+    )
+    return found.withColumn("reason", reason).where(F.col("reason").isNotNull()).select("file_name", "line_no", KEY, "reason")
+
+
 LINE_FLAGS = {
     "null_merchant": lambda: F.col("merchant").isNull(),
     "null_category": lambda: F.col("category").isNull(),

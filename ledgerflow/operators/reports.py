@@ -250,3 +250,28 @@ def account_velocity(fact: DataFrame, min_count: int = 2, min_volume: Decimal =
         F.count(F.lit(1)).alias("transaction_count"), F.sum("amount").cast(TOTAL).alias("total_volume")
     )
     return days.where((F.col("transaction_count") >= min_count) & (F.col("total_volume") >= F.lit(min_volume)))
+
+
+def late_line_impact(cleaned: DataFrame, late_after_days: int = 2) -> DataFrame:
+    """Per transaction date and category, the daily report as published and as reloaded.
+
+    ``cleaned`` rows carry the ``batch_date`` of their line. A row is late when that is
+    ``late_after_days`` or more after its date; the published report lacks the late rows.
+    Both states are sums of one aggregate, and their shares are taken of the date's volume
+    in the same state (``published_pct`` is null where nothing had been published). Rows
+    without a date are left out.
+    """
+    published = F.datediff(F.col("batch_date"), F.col("date")) < late_after_days
+    amount = F.col("amount")
+    grouped = cleaned.where(F.col("date").isNotNull()).groupBy("date", "category").agg(
+        F.count_if(published).alias("published_count"),
+        F.count(F.lit(1)).alias("reloaded_count"),
+        F.coalesce(total(F.when(published, amount)), F.lit(0)).cast(TOTAL).alias("published_volume"),
+        total(amount).alias("reloaded_volume"),
+    )
+    whole = lambda c: F.sum(c).over(Window.partitionBy("date")).cast(TOTAL)
+    shared = grouped.withColumns({f"__{s}": whole(f"{s}_volume") for s in ("published", "reloaded")})
+    return shared.select(
+        *grouped.columns,
+        *[money_share_pct(F.col(f"{s}_volume"), F.col(f"__{s}")).alias(f"{s}_pct") for s in ("published", "reloaded")],
+    )

@@ -9,6 +9,7 @@ extra pass over the input.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,12 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow import settings
+from ledgerflow.functions.dates import ISO_DATE, US_DATE
 from ledgerflow.operators import cleaning, reports
 from ledgerflow.plans import warehouse
 from ledgerflow.schema import FACT_SCHEMA, PARTITION_COLUMNS
 
 KEY = "transaction_id"
 CSV_NULL = r"\N"
+CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+CSV_ROWS_PER_FILE = 1_000_000  # a file with line breaks inside fields is read by one task
 
 
 def _as_date(value: dt.date | str) -> dt.date:
@@ -32,7 +36,7 @@ def _as_date(value: dt.date | str) -> dt.date:
 
 
 def observed_clean(
-    raw: DataFrame, run_ts: dt.datetime | str | None = None
+    raw: DataFrame, run_ts: dt.datetime | str | None = None, date_formats: Sequence[str] = (ISO_DATE,)
 ) -> tuple[DataFrame, dict[str, Observation]]:
     """The cleaned rows plus observations that count the rows after each step.
 
@@ -44,7 +48,8 @@ def observed_clean(
     deduped = cleaning.dedupe_keep_first(read).observe(obs["dedupe"], one.alias("rows"))
     positive = cleaning.remove_invalid_amounts(deduped).observe(obs["amount"], one.alias("rows"))
     steps = cleaning.filter_completed(
-        cleaning.standardize_formats(cleaning.impute_missing_values(positive)), normalized=True
+        cleaning.standardize_formats(cleaning.impute_missing_values(positive), date_formats=date_formats),
+        normalized=True,
     )
     enriched = cleaning.enrich_transactions(steps, run_ts=run_ts)
     cleaned = cleaning.conform_to_fact(enriched).observe(
@@ -81,21 +86,35 @@ def csv_writer(df: DataFrame):
 def write_staged_csv(df: DataFrame, path: str) -> None:
     """Write cleaned rows as CSV with a header, replacing what ``path`` held.
 
-    A null is written as :data:`CSV_NULL`, so that empty text stays empty text.
+    :func:`read_staged_csv` gets equal rows back. A null is written as :data:`CSV_NULL`, and
+    text that begins with a backslash gets a second one in front, so no text is taken for a
+    null. Text with line breaks is quoted, and times keep their microseconds.
     """
-    csv_writer(df).option("nullValue", CSV_NULL).csv(path)
+    backslashed = {c: F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), F.col(c))).otherwise(F.col(c)) for c in _text_columns(df)}
+    (
+        csv_writer(df.withColumns(backslashed)).option("nullValue", CSV_NULL).option("timestampFormat", CSV_TIMESTAMP)
+        .option("quoteAll", True).option("maxRecordsPerFile", CSV_ROWS_PER_FILE).csv(path)
+    )
+
+
+def _text_columns(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
 
 
 def read_staged_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read cleaned rows written by :func:`write_staged_csv` back with the fact types."""
-    return (
+    staged = (
         spark.read.schema(FACT_SCHEMA)
         .option("header", True)
         .option("escape", '"')
         .option("enforceSchema", False)
         .option("nullValue", CSV_NULL)
+        .option("timestampFormat", CSV_TIMESTAMP)
+        .option("multiLine", True)
+        .option("lineSep", "\n")
         .csv(path)
     )
+    return staged.withColumns({c: F.when(F.col(c).startswith("\\"), F.substr(F.col(c), F.lit(2))).otherwise(F.col(c)) for c in _text_columns(staged)})
 
 
 @dataclass
@@ -105,10 +124,11 @@ class CleanResult:
 
 
 def clean_transactions_job(
-    spark: SparkSession, raw: DataFrame, staged_path: str, run_ts: dt.datetime | str | None = None
+    spark: SparkSession, raw: DataFrame, staged_path: str, run_ts: dt.datetime | str | None = None,
+    date_formats: Sequence[str] = (ISO_DATE,),
 ) -> CleanResult:
     """Clean all raw lines and stage them as a CSV file set, reporting step counts."""
-    cleaned, obs = observed_clean(raw, run_ts)
+    cleaned, obs = observed_clean(raw, run_ts, date_formats)
     write_staged_csv(cleaned, staged_path)
     return CleanResult(staged_path, step_counts(obs))
 
@@ -159,6 +179,23 @@ def read_ingested(spark: SparkSession, result: IngestResult) -> tuple[DataFrame,
     return raw, landing.rejected_lines(read(result.quarantine_path))
 
 
+def clean_landed_csv(
+    spark: SparkSession, lines: DataFrame, output: str, staged_path: str, run_ts: dt.datetime | str | None = None,
+    date_formats: Sequence[str] = (ISO_DATE, US_DATE),
+) -> CleanResult:
+    """From landed CSV lines straight to staged rows, one per transaction id.
+
+    Every file is read by its own header and rejected lines are quarantined below
+    ``output``, see :func:`landing_ingest_job`. Only accepted lines take part in cleaning,
+    so a rejected one never counts as the first of its id. The counts tell the lines
+    rejected and the rows left after each step.
+    """
+    ingested = landing_ingest_job(spark, lines, output)
+    accepted, _ = read_ingested(spark, ingested)
+    cleaned = clean_transactions_job(spark, accepted, staged_path, run_ts, date_formats)
+    return CleanResult(staged_path, {"rejected_lines": ingested.counts["rejected"], **cleaned.counts})
+
+
 def load_job(spark: SparkSession, staged_path: str, table: str) -> int:
     """Load a staged CSV file set into the fact table by upsert; returns the table's rows.
 
@@ -238,6 +275,29 @@ def append_staged_batch(
     return warehouse.append_rows(spark, table, run_rows)
 
 
+def apply_raw_corrections(
+    spark: SparkSession, table: str, raw: DataFrame, run_ts: dt.datetime | str | None = None
+) -> int:
+    """Bring the loaded transactions in line with their latest raw line; returns the row count.
+
+    Ids no longer completed are removed, corrected ones replaced, see
+    :func:`ledgerflow.operators.cleaning.latest_line_changes`. Afterwards
+    ``fact_raw_reconciliation`` finds nothing.
+    """
+    return warehouse.merge_changes(spark, table, cleaning.latest_line_changes(raw, run_ts))
+
+
+def rebuild_fact_from_raw(
+    spark: SparkSession, table: str, raw: DataFrame, run_ts: dt.datetime | str | None = None
+) -> int:
+    """Make the table anew from all raw lines, as if each run date had been cleaned and upserted in turn.
+
+    The runs are not replayed one by one, see :func:`ledgerflow.operators.cleaning.replayed_runs`.
+    Until the new table is complete, the old one stays. Returns the row count.
+    """
+    return warehouse.replace_table(spark, table, cleaning.replayed_runs(raw, run_ts))
+
+
 PROGRESS_FOLDER = "from-"
 PROGRESS_SCHEMA = T.StructType(
     [

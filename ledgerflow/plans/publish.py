@@ -5,7 +5,8 @@ folder ``_publishing`` that readers skip. A journal then names every folder that
 be moved in, and what it replaces is moved aside, not deleted. The publish counts once
 the journal is gone. If a move fails, the folders moved so far are put back at once;
 if the job itself is stopped, the next change of the table finds the journal and does
-the same, and the run can simply be repeated.
+the same, and the run can simply be repeated. Until then the table cannot be read, since
+it may hold some new and some old folders, see :func:`require_finished`.
 
 One job at a time may change a table.
 """
@@ -90,12 +91,23 @@ def undo(spark: SparkSession, folder: str) -> None:
     move(spark, journal, f"{folder}/undone.json")
 
 
+def _unfinished(spark: SparkSession, table: str) -> list[str]:
+    root = f"{table.rstrip('/')}/{HIDDEN}"
+    return [f"{root}/{name}" for name in subfolders(spark, root) if path_exists(spark, f"{root}/{name}/{JOURNAL}")]
+
+
 def recover(spark: SparkSession, table: str) -> None:
     """Undo a publish that a stopped job left open. Every change of the table begins with this."""
-    root = f"{table.rstrip('/')}/{HIDDEN}"
-    for name in subfolders(spark, root):
-        if path_exists(spark, f"{root}/{name}/{JOURNAL}"):
-            undo(spark, f"{root}/{name}")
+    for folder in _unfinished(spark, table):
+        undo(spark, folder)
+
+
+def require_finished(spark: SparkSession, table: str) -> None:
+    """Raise while a change of the table is being moved into place, or was stopped there."""
+    if _unfinished(spark, table):
+        raise RuntimeError(
+            f"{table} is being changed, or a change of it was stopped: read it again later, or repeat that change (or call recover) to get a whole table"
+        )
 
 
 def _write(spark: SparkSession, path: str, text: str) -> None:

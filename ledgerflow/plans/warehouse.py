@@ -27,8 +27,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.cleaning import keep_one_per_key
-from ledgerflow.plans.publish import new_folder, path_exists, publish, recover, remove_own_folder, subfolders
-from ledgerflow.schema import FACT_COLUMNS, FACT_SCHEMA, PARTITION_COLUMNS, conform_to_fact
+from ledgerflow.plans.publish import new_folder, path_exists, publish, recover, remove_own_folder, require_finished, subfolders
+from ledgerflow.schema import FACT_COLUMNS, FACT_SCHEMA, PARTITION_COLUMNS, conform_to_fact, empty_names_to_null
 from ledgerflow.session import work_path
 
 KEY = "transaction_id"
@@ -51,7 +51,8 @@ def create_fact_table(spark: SparkSession, path: str) -> bool:
 
 
 def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
-    """The fact table's rows in table column order."""
+    """The fact table's rows in table column order; an error while a change of it is unfinished."""
+    require_finished(spark, path)
     df = spark.read.schema(FACT_SCHEMA).option("basePath", path).parquet(path)
     return df.select(*FACT_COLUMNS)
 
@@ -170,14 +171,52 @@ def upsert_rows(
     work = work or work_path(spark, "upsert")
     try:
         reduced = keep_one_per_key(batch, KEY, list(order), last=True) if order else batch
-        rows, batch_parts, _ = _stage(conform_to_fact(reduced), f"{work}/batch")
-        keys = rows.select(F.col(KEY).alias("__key"))
-        current = read_fact_table(spark, table)
-        matches = F.col(KEY).eqNullSafe(F.col("__key"))
-        moved_from = current.join(keys, matches, "left_semi")
-        affected = batch_parts | _partitions(moved_from)
-        kept = current.where(_partition_filter(affected)).join(keys, matches, "left_anti")
-        publish_partitions(spark, table, kept.unionByName(rows), affected, work)
+        batch_rows = conform_to_fact(empty_names_to_null(reduced), blank_as_null=False)
+        rows, batch_parts, _ = _stage(batch_rows, f"{work}/batch")
+        return _replace_ids(spark, table, rows.select(KEY), rows, batch_parts, work)
+    finally:
+        remove_own_folder(spark, work)
+
+
+def _replace_ids(
+    spark: SparkSession, table: str, ids: DataFrame, rows: DataFrame, row_parts: set[Partition], work: str
+) -> int:
+    """Take all rows of ``ids`` (null-safe) out of the table and put ``rows`` in, in one publish."""
+    keys = ids.select(F.col(KEY).alias("__key"))
+    current = read_fact_table(spark, table)
+    matches = F.col(KEY).eqNullSafe(F.col("__key"))
+    affected = row_parts | _partitions(current.join(keys, matches, "left_semi"))
+    kept = current.where(_partition_filter(affected)).join(keys, matches, "left_anti")
+    publish_partitions(spark, table, kept.unionByName(rows), affected, work)
+    return table_row_count(spark, table)
+
+
+def merge_changes(spark: SparkSession, table: str, changes: DataFrame, work: str | None = None) -> int:
+    """Replace or remove stored ids in one publish; returns the table's row count.
+
+    ``changes`` has one row per id: the fact columns and a flag ``removed``. All table rows
+    of a changed id go; unless it is removed, its one new row takes their place. Ids that
+    the table lacks are not added, and rows of other ids, null ones included, stay as they
+    are. Merging the same changes again changes nothing.
+    """
+    create_fact_table(spark, table)
+    work = work or work_path(spark, "merge")
+    try:
+        stored = read_fact_table(spark, table).select(F.col(KEY).alias("__stored"))
+        known = changes.join(stored, F.col(KEY) == F.col("__stored"), "left_semi")
+        staged = _stage_with(known, f"{work}/changes", ["removed"])
+        rows = staged.where(~F.col("removed")).drop("removed")
+        return _replace_ids(spark, table, staged.select(KEY), rows, _partitions(rows), work)
+    finally:
+        remove_own_folder(spark, work)
+
+
+def replace_table(spark: SparkSession, table: str, rows: DataFrame, work: str | None = None) -> int:
+    """Make ``rows`` the table's whole content, or leave it as it was; returns the row count."""
+    create_fact_table(spark, table)
+    work = work or work_path(spark, "replace")
+    try:
+        publish_partitions(spark, table, conform_to_fact(rows, blank_as_null=False), _stored_partitions(spark, table), work)
         return table_row_count(spark, table)
     finally:
         remove_own_folder(spark, work)

@@ -8,6 +8,8 @@ returns a lazy DataFrame. Parameters have the defaults of :mod:`ledgerflow.setti
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from ledgerflow.operators import (
     scoring,
     sketches,
 )
-from ledgerflow.plans import jobs
+from ledgerflow.plans import bucketed, jobs, sql_reports, warehouse
 from ledgerflow import schema
 from ledgerflow.session import work_path
 from ledgerflow.sources import landing
@@ -124,6 +126,16 @@ def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
     return reports.executive_kpis(fact_rows(spark, root))
 
 
+def fact_table_query(
+    spark: SparkSession,
+    root: str,
+    sql: str = sql_reports.ACCOUNT_STATEMENT,
+    args: Mapping[str, Any] = sql_reports.STATEMENT_QUARTER,
+) -> DataFrame:
+    """A report given as SQL text with named parameters; by default a quarter's account statement."""
+    return sql_reports.query_fact_table(fact_rows(spark, root), sql, args)
+
+
 def fact_partition_stats(spark: SparkSession, root: str) -> DataFrame:
     return reports.fact_partition_stats(fact_rows(spark, root))
 
@@ -139,6 +151,11 @@ def raw_category_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.category_summary(cleaned_transactions(spark, root))
 
 
+def late_line_impact(spark: SparkSession, root: str) -> DataFrame:
+    """The daily category summary as published and as it reads once late lines are in."""
+    return reports.late_line_impact(cleaning.clean_transactions(raw_lines(spark, root), DEFAULT_RUN_TS, also=["batch_date"]))
+
+
 def raw_merchant_performance(
     spark: SparkSession, root: str, top_n: int = settings.TOP_MERCHANTS
 ) -> DataFrame:
@@ -184,6 +201,11 @@ def fact_raw_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return quality.fact_raw_reconciliation(fact_rows(spark, root), raw_lines(spark, root))
 
 
+def cleaning_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw row that cleaning drops, with the step that drops it."""
+    return quality.cleaning_rejects(raw_lines(spark, root))
+
+
 def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_arrival_profile(raw_lines(spark, root))
 
@@ -296,3 +318,29 @@ def report_job(
     report_dir = report_dir or work_path(spark, "reports")
     result = jobs.report_job(spark, fact_rows(spark, root), report_dir, run_date)
     return spark.createDataFrame(result.files, jobs.REPORT_LIST_SCHEMA)
+
+
+def clean_landed_csv(
+    spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS, output: str | None = None
+) -> DataFrame:
+    """Read and clean all landed CSV lines, stage them as CSV, and return the staged rows read back."""
+    output = output or work_path(spark, "landed")
+    result = jobs.clean_landed_csv(spark, landing_lines(spark, root), f"{output}/ingested", f"{output}/txn_clean", run_ts)
+    return jobs.read_staged_csv(spark, result.path)
+
+
+def rebuild_fact_from_raw(
+    spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS, table: str | None = None
+) -> DataFrame:
+    """Build a fact table from all raw run dates, and return its rows."""
+    table = table or f"{work_path(spark, 'rebuild')}/fact_txn"
+    jobs.rebuild_fact_from_raw(spark, table, raw_lines(spark, root), run_ts)
+    return warehouse.read_fact_table(spark, table)
+
+
+def bucketed_fact_rewrite(
+    spark: SparkSession, root: str, buckets: int = bucketed.BUCKETS, name: str = "fact_transactions_by_id"
+) -> DataFrame:
+    """Rewrite the fact table in buckets by transaction id; return its rows with their bucket."""
+    bucketed.bucketed_rewrite(spark, fact_rows(spark, root), name, work_path(spark, "bucketed"), buckets)
+    return bucketed.with_buckets(spark.table(name), buckets)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -130,12 +132,13 @@ def blank_to_null(c: Column) -> Column:
     return F.when(strip_whitespace(c) == "", F.lit(None)).otherwise(c)
 
 
-def conform_to_fact(df: DataFrame, blank_as_null: bool = True) -> DataFrame:
+def conform_to_fact(df: DataFrame, blank_as_null: bool = True, also: Sequence[str] = ()) -> DataFrame:
     """Shape rows exactly as the fact table stores them.
 
     Selects the 15 fact columns in table order and casts each to the table's type;
     with ``blank_as_null`` an empty or whitespace-only merchant or category is
-    stored as null. Extra columns such as ``stage_seq`` or ``batch_date`` are dropped.
+    stored as null. Extra columns such as ``stage_seq`` or ``batch_date`` are dropped,
+    but for those named in ``also``.
     """
     cols = []
     for field in FACT_SCHEMA.fields:
@@ -143,4 +146,9 @@ def conform_to_fact(df: DataFrame, blank_as_null: bool = True) -> DataFrame:
         if blank_as_null and field.name in ("merchant", "category"):
             c = blank_to_null(c)
         cols.append(c.cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *also)
+
+
+def empty_names_to_null(df: DataFrame) -> DataFrame:
+    """An empty merchant or category becomes null; one of only white space stays."""
+    return df.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in ("merchant", "category")})

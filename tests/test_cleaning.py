@@ -4,8 +4,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.dates import ISO_DATE, US_DATE, parse_date
 from ledgerflow.functions.text import strip_whitespace, title_case
-from ledgerflow.operators import cleaning
+from ledgerflow.operators import cleaning, quality
 from ledgerflow.schema import RAW_LINE_COLUMNS, validate_schema
 from rows import RUN_TS, raw_frame, raw_line, sample_rows
 
@@ -176,3 +177,32 @@ def test_raw_columns_unchanged_by_row_filters(spark):
 def test_title_case_beyond_ascii(spark, raw, expected):
     df = spark.createDataFrame([(raw,)], "s string")
     assert df.select(title_case(strip_whitespace(F.col("s")))).first()[0] == expected
+
+
+def test_dates_in_several_formats(spark):
+    texts = ["2024-02-29", "02/29/2024", "2024-02-30", "13/01/2024", "2/9/2024", "2024/02/09", "", None, " 2024-02-09"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    read = [r[0] for r in df.select(parse_date(F.col("text"), (ISO_DATE, US_DATE))).collect()]
+    assert read == [dt.date(2024, 2, 29)] * 2 + [None] * 7
+    assert [r[0] for r in df.select(parse_date(F.col("text"), ("dd.MM.yyyy", "dd/MM/yyyy"))).collect()][3] == dt.date(2024, 1, 13)
+    with pytest.raises(Exception, match="unparseable date: 13/01/2024"):
+        df.where("text = '13/01/2024'").select(parse_date(F.col("text"), (ISO_DATE, US_DATE), strict=True)).collect()
+
+
+def test_rejects_and_cleaned_rows_make_up_the_input(spark, data_dir):
+    for folder in ("sf0.001", "odd"):
+        raw = spark.read.parquet(f"{data_dir}/{folder}/txn_raw.parquet")
+        rejects = {r.reason: r["count"] for r in quality.cleaning_rejects(raw).groupBy("reason").count().collect()}
+        funnel = quality.stage_funnel(raw).first()
+        assert rejects == {
+            "duplicate": funnel.rows_read - funnel.after_dedupe,
+            "invalid_amount": funnel.after_dedupe - funnel.after_amount,
+            "not_completed": funnel.after_amount - funnel.after_status,
+        }
+
+
+def test_rejects_name_the_first_step(spark):
+    twice = raw_line("A", line=3)
+    rows = [twice, twice, raw_line("A", "0.00", status=None, line=2), raw_line(None, line=4), raw_line(None, None, line=5), raw_line("B", status=None, line=6), raw_line("C", line=7), raw_line("C", line=7)]
+    got = sorted((r.line_no, str(r.transaction_id), r.reason) for r in quality.cleaning_rejects(raw_frame(spark, rows)).collect())
+    assert got == [(2, "A", "invalid_amount"), (3, "A", "duplicate"), (3, "A", "duplicate"), (5, "None", "duplicate"), (6, "B", "not_completed"), (7, "C", "duplicate")]

@@ -22,14 +22,19 @@ def test_raw_csv_round_trip(spark, data_dir, scratch):
     assert {r.batch_date.isoformat() for r in dated.select("batch_date").distinct().collect()} == {"2024-07-01"}
 
 
-def test_files_with_different_headers_are_refused(spark, scratch):
+def test_files_with_different_headers_are_read_by_name(spark, scratch):
     row = {c: c for c in RAW_COLUMNS} | {"amount": "5.00", "fee_amount": "1.00"}
     for i, columns in enumerate([RAW_COLUMNS, RAW_COLUMNS[::-1]]):
         csv_writer(spark.createDataFrame([tuple(row[c] for c in columns)], list(columns))).csv(f"{scratch}/{i}")
         read = read_raw_csv(spark, f"{scratch}/{i}").first()
         assert (read.merchant, read.category, read.line_no >= 0) == ("merchant", "category", True)
-    with pytest.raises(Exception, match="header"):
-        read_raw_csv(spark, f"{scratch}/*").collect()
+    csv_writer(spark.createDataFrame([tuple(row.values()) + ("more",)], [*row, "memo"])).csv(f"{scratch}/a memo")
+    for multi_line in (False, True):
+        rows = read_raw_csv(spark, f"{scratch}/*", multi_line).select(*RAW_COLUMNS).collect()
+        assert [(r.merchant, r.category, str(r.amount), str(r.fee_amount)) for r in rows] == [("merchant", "category", "5.00", "1.00")] * 3
+    csv_writer(spark.createDataFrame([("T1", "5.00")], ["transaction_id", "amount"])).csv(f"{scratch}/short")
+    with pytest.raises(ValueError, match="missing required columns: date, merchant"):
+        read_raw_csv(spark, f"{scratch}/*")
 
 
 def test_csv_files_can_be_cleaned(spark, data_dir, scratch):

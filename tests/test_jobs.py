@@ -95,3 +95,49 @@ def test_a_rerun_replaces_the_run_folder_whole(spark, scratch):
         assert [r.transaction_id for r in jobs.read_run_output(spark, again.path).collect()] == ["B"]
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_staged_rows_come_back_equal(spark, scratch):
+    # Made-up names that CSV could tear, trim or take for a null.
+    names = ["a\nb", "a\r\nb\r", "\r", '"', 'say ""hi"", "you"', "\\N", "\\\\N", "\\", "a\\", '\\"', ",", " padded ", "", None, "#", "x" * 5000, "caf\u00e9\u2028"]
+    at = dt.datetime(2025, 1, 1, 12, 30, 15, 123456, tzinfo=dt.timezone.utc)
+    rows = [fact_row(f"T{i}", merchant=name, category=name, currency=name, processed=at) for i, name in enumerate(names)]
+    fact = fact_frame(spark, rows)
+    jobs.write_staged_csv(fact, f"{scratch}/staged")
+    assert sorted(map(str, jobs.read_staged_csv(spark, f"{scratch}/staged").collect())) == sorted(map(str, fact.collect()))
+
+
+def test_names_with_line_breaks_stay_one_row_end_to_end(spark, scratch):
+    at = dt.datetime(2025, 1, 1, 0, 0, 0, 654321, tzinfo=dt.timezone.utc)
+    raw = raw_frame(spark, [raw_line("A", merchant='two\nlines "x"'), raw_line("B", merchant="\\n")])
+    jobs.end_to_end_run(spark, raw, f"{scratch}/fact", f"{scratch}/staged", f"{scratch}/reports", at, "2025-01-01")
+    rows = warehouse.read_fact_table(spark, f"{scratch}/fact").collect()
+    assert {(r.transaction_id, r.merchant) for r in rows} == {("A", 'Two\nLines "X"'), ("B", "\\N")}
+    assert {r.processed_at.microsecond for r in rows} == {654321}
+
+
+LANDED = "file_name string, batch_date date, line_no long, line string"
+HEADER = "transaction_id,date,merchant,category,amount,currency,status,account_id,fee_amount"
+
+
+def test_landed_lines_are_cleaned_without_rejected_ones(spark, scratch):
+    day, later = dt.date(2024, 7, 1), dt.date(2024, 7, 2)
+    files = {
+        ("a.csv", day): [
+            HEADER,
+            "T1,2024-01-05,acme,card,not a number,usd,completed,ACC1,1.00",  # rejected, so no first line
+            "T2,2024-01-05,acme,card,10.00,usd,pending,ACC1,1.00",  # first, and dropped by a later step
+        ],
+        ("b.csv", later): [
+            "\ufeffmemo,status,amount,transaction_id,date,merchant,category,currency,account_id,fee_amount\r",
+            '"x,y",completed,"1,234.56",T1,01/31/2024,acme,card,usd,ACC1,1.00\r',
+            "x,completed,10.00,T2,01/31/2024,acme,card,usd,ACC1,1.00\r",
+            "x,completed,20.00,T3,02/30/2024,acme,card,usd,ACC1,NA\r",
+        ],
+        ("c.csv", day): ["transaction_id,amount", "T3,1.00"],
+    }
+    lines = [(name, date, i, text) for (name, date), texts in files.items() for i, text in enumerate(texts, 1)]
+    result = jobs.clean_landed_csv(spark, spark.createDataFrame(lines, LANDED), f"{scratch}/out", f"{scratch}/staged", RUN_TS)
+    rows = jobs.read_staged_csv(spark, f"{scratch}/staged").collect()
+    assert {(r.transaction_id, r.date, str(r.amount)) for r in rows} == {("T1", dt.date(2024, 1, 31), "1234.56"), ("T3", None, "20.00")}
+    assert result.counts == {"rejected_lines": 2, "rows_read": 4, "after_dedupe": 3, "after_amount": 3, "after_status": 2, "large_count": 0}

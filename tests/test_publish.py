@@ -79,10 +79,32 @@ def test_a_stopped_change_can_be_repeated(spark, scratch, monkeypatch, name):
         fail_at(patch, 3)
         patch.setattr(publish, "undo", lambda *args: None)
         CHANGES[name](spark, table)
-    assert rows_of(spark, table) != old
+    # Some folders are new and some old now: no reader may take that for the table.
+    with pytest.raises(RuntimeError, match="stopped"):
+        rows_of(spark, table)
+    if name == "backfill":
+        publish.recover(spark, table)
+        assert rows_of(spark, table) == old
     CHANGES[name](spark, table)
     got = {(r[0], str(r[4])) for r in rows_of(spark, table)}
-    assert got == {"rewrite": {("A", "1.00"), ("B", "2.00")}}.get(name, {("A", "9.00"), ("B", "2.00"), ("C", "8.00")})
+    # The backfill's later run is that of 5 April, and reloads the date of both A and B.
+    unlike = {"rewrite": {("A", "1.00"), ("B", "2.00")}, "backfill": {("C", "8.00")}}
+    assert got == unlike.get(name, {("A", "9.00"), ("B", "2.00"), ("C", "8.00")})
+
+
+@pytest.mark.parametrize("step", [1, 2, 3, 4, 5])
+def test_a_reader_never_sees_half_a_change(spark, scratch, monkeypatch, step):
+    table = f"{scratch}/fact"
+    warehouse.append_rows(spark, table, fact_frame(spark, [fact_row("A", "1.00", date=MARCH), fact_row("B", "2.00", date=APRIL)]))
+    old = rows_of(spark, table)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        fail_at(patch, step)
+        patch.setattr(publish, "undo", lambda *args: None)
+        CHANGES["upsert"](spark, table)
+    try:
+        assert rows_of(spark, table) == old
+    except RuntimeError as error:
+        assert "repeat that change" in str(error)
 
 
 def test_a_run_date_staged_late_is_an_error(spark, scratch):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import money_average, money_share_pct
 from ledgerflow.operators import cleaning, reports
-from rows import RUN_TS, fact_frame, fact_row, raw_frame, sample_rows
+from rows import RUN_TS, fact_frame, fact_row, raw_frame, raw_line, sample_rows
 
 D = Decimal
 
@@ -85,3 +85,21 @@ def test_partition_stats_null_partition(spark):
     rows = {(r.transaction_year, r.transaction_month): r for r in reports.fact_partition_stats(fact).collect()}
     assert rows[(None, None)].distinct_ids == 1
     assert rows[(2024, 3)].distinct_ids == 0
+
+
+def test_late_lines_change_a_published_report(spark):
+    day, late = dt.date(2024, 7, 5), dt.date(2024, 7, 7)
+    rows = [
+        raw_line("A", "30.00", date="2024-07-05", category="card", batch=day),
+        raw_line("B", "10.00", date="2024-07-05", category=" ", batch=late),
+        raw_line("A", "99.00", date="2024-07-05", category="card", batch=late),  # its id came earlier: changes nothing
+        raw_line("C", "5.00", date="2024-07-01", category="card", batch=day),
+        raw_line("D", "5.00", date=None, batch=day),
+    ]
+    cleaned = cleaning.clean_transactions(raw_frame(spark, rows), RUN_TS, also=["batch_date"])
+    got = {(r.date.day, r.category): tuple(map(str, r[2:])) for r in reports.late_line_impact(cleaned).collect()}
+    assert got == {
+        (5, "Card"): ("1", "1", "30.00", "30.00", "100.00", "75.00"),
+        (5, None): ("0", "1", "0.00", "10.00", "0.00", "25.00"),
+        (1, "Card"): ("0", "1", "0.00", "5.00", "None", "100.00"),
+    }
