@@ -16,9 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Elements that hold no text of the article, whatever they contain.
-RAW = "script|style|noscript|template|title|textarea|iframe|svg|select|button|object|math|canvas|audio|video"
+RAW = "script|style|noscript|template|title|textarea|iframe"
+#: Elements of the same kind that end with their tag if it is self-closed, or has no end tag.
+EMBEDDED = "svg|math|select|button|object|canvas|audio|video"
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>|<[a-z/!?][^<>]*\Z",
+    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<(?:{EMBEDDED})(?=[\s/>])[^>]*/>|<(?P<embedded>{EMBEDDED})(?=[\s>])[^>]*>(?:.*?</(?P=embedded)\s*>)?"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>|<[a-z/!?][^<>]*\Z",
     re.IGNORECASE | re.DOTALL,
 )
 CONTAINERS = frozenset("body main article section div td blockquote".split())
@@ -34,6 +37,10 @@ OMITTED_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation "
     "newsletter notice notification pager pagination popup promo promotion related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Of these, words that also name the layout around an article and its sidebar or adverts.
+LAYOUT_WORDS = frozenset("ad ads advert adverts banner masthead nav navbar navigation sidebar social widget".split())
+#: Names that say what a page lacks or has elsewhere, and blocks of a page builder, mark nothing.
+STATES = re.compile(r"(?:no|not|non|has|have|with|without|is|hide)[-_].*|.*[-_](?:free|open|closed|enabled|disabled|active)|.+[-_]widget(?:[-_].*)?")
 NAMES = re.compile(r"\b(class|id|role|style)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 WORDS = re.compile(r"[a-z]+")
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -46,7 +53,13 @@ class Element:
     tag: str
     parent: int
     path: str
+    #: Left out itself; ``omitted`` also holds for all that is inside.
+    own: bool
     omitted: bool
+    #: Left out for a name that may also stand for the layout around the article.
+    layout: bool = False
+    #: Holds a headline, or is an article or main part.
+    headed: bool = False
 
 
 def parse(html: str) -> tuple[list[Element], list[tuple[int, bool, str]]]:
@@ -55,7 +68,7 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, bool, str]]]:
     Tags that are never closed, or never opened, do no harm: a block ends the paragraph
     before it, and an end tag closes the nearest open element of its name.
     """
-    elements = [Element("html", -1, "", False)]
+    elements = [Element("html", -1, "", False, False)]
     texts: list[tuple[int, bool, str]] = []
     stack: list[tuple[str, int]] = [("html", 0)]
     linked, at = False, 0
@@ -63,16 +76,16 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, bool, str]]]:
         if match.start() > at:
             texts.append((stack[-1][1], linked, html[at : match.start()]))
         at = match.end()
-        tag = (match[3] or "").lower()
+        tag = (match["tag"] or "").lower()
         if not tag:
             continue
         if tag not in BLOCKS:
             if tag == "a":
-                linked = not match[2]
+                linked = not match["end"]
             continue
         texts.append((stack[-1][1], False, " "))  # a block's edge parts words
         linked = False
-        if match[2]:
+        if match["end"]:
             place = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             if place:
                 del stack[place:]
@@ -84,27 +97,54 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, bool, str]]]:
         if stack[-1][0] in CLOSED_BY_SIBLING.get(tag, ()):
             stack.pop()
         index = stack[-1][1]
-        if tag in CONTAINERS or tag in OMITTED or match[4]:
-            index = _open(elements, index, tag, match[4] or "")
+        if tag in CONTAINERS or tag in OMITTED or match["attributes"]:
+            index = _open(elements, index, tag, match["attributes"] or "")
+        if tag == "h1":
+            elements[index].headed = True
         stack.append((tag, index))
     if at < len(html):
         texts.append((stack[-1][1], linked, html[at:]))
+    _readmit(elements, texts)
     return elements, texts
 
 
+def _readmit(elements: list[Element], texts: list[tuple[int, bool, str]]) -> None:
+    """Take back containers that a layout name left out, though they hold a headline and most of the page's text."""
+    if not any(e.layout for e in elements):
+        return
+    sizes, headed = [0] * len(elements), [e.headed for e in elements]
+    for index, linked, text in texts:
+        sizes[index] += 0 if linked else len(text.strip())
+    for index in range(len(elements) - 1, 0, -1):
+        element = elements[index]
+        if not element.own or element.layout:
+            sizes[element.parent] += sizes[index]
+            headed[element.parent] |= headed[index]
+    for index, element in enumerate(elements[1:], 1):
+        if element.layout and headed[index] and 2 * sizes[index] > sizes[0]:
+            element.own = False
+        element.omitted = element.own or elements[element.parent].omitted
+
+
 def _open(elements: list[Element], parent: int, tag: str, attributes: str) -> int:
     names = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in NAMES.finditer(attributes)} if attributes else {}
-    words = [w for key in ("class", "id", "role") for w in WORDS.findall(names.get(key, ""))]
+    words = {w for key in ("class", "id", "role") for name in names.get(key, "").split() if not STATES.fullmatch(name) for w in WORDS.findall(name)}
     above = elements[parent]
-    omitted = above.omitted or tag in OMITTED
-    if tag == "header" and "/article" in above.path:
-        omitted = above.omitted  # an article's own header holds its headline
+    # The header of an article or main part holds its headline.
+    own = tag in OMITTED and not (tag == "header" and ("/article" in above.path or "/main" in above.path))
+    layout, marks = False, set()
     if tag not in PREFERRED and tag != "body":
-        omitted = omitted or not OMITTED_WORDS.isdisjoint(words) or bool(HIDDEN.search(names.get("style", ""))) or bool(re.search(r"(?<![\w-])hidden(?![\w-])", NAMES.sub("", attributes)))
-    if tag not in CONTAINERS and not omitted:
+        marks = OMITTED_WORDS & words
+        layout = not own and bool(marks) and marks <= LAYOUT_WORDS
+        own = own or bool(marks)
+        hidden = bool(HIDDEN.search(names.get("style", ""))) or bool(re.search(r"(?<![\w-])hidden(?![\w-])", NAMES.sub("", attributes)))
+        own, layout = own or hidden, layout and not hidden
+        marks |= {"hidden"} if hidden else set()
+    if tag not in CONTAINERS and not own:
         return parent
-    label = ".".join([tag, *WORDS.findall(names.get("class", ""))])
-    elements.append(Element(tag, parent, f"{above.path}/{label}", omitted))
+    # What is left out for its id or style never shares a path with what is not.
+    label = ".".join([tag, *WORDS.findall(names.get("class", "")), *(f"!{m}" for m in sorted(marks))])
+    elements.append(Element(tag, parent, f"{above.path}/{label}", own, own or above.omitted, layout, tag in PREFERRED))
     return len(elements) - 1
 
 
@@ -151,7 +191,7 @@ def _widened(elements: list[Element], plain: list[int], links: list[int], index:
 def extract(html: str, paths: list[str]) -> str:
     """Text of the containers at the first of ``paths`` that the page has, else at its own best path."""
     elements, texts = parse(html)
-    present = {e.path for e in elements if not e.omitted}
+    present = {e.path for e in elements}
     path = next((p for p in paths if p in present), None)
     found = _text_at(elements, texts, path) if path is not None else ""
     if not found:
@@ -161,9 +201,10 @@ def extract(html: str, paths: list[str]) -> str:
 
 
 def _text_at(elements: list[Element], texts: list[tuple[int, bool, str]], path: str) -> str:
+    # The pages of a host have settled on the path, so only what is left out inside it counts.
     inside = []
     for element in elements:
-        inside.append(not element.omitted and (element.path == path or (element.parent >= 0 and inside[element.parent])))
+        inside.append(element.path == path or (not element.own and element.parent >= 0 and inside[element.parent]))
     return " ".join(unescape("".join(text for index, _, text in texts if inside[index])).split())
 
 
@@ -181,7 +222,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
 
     votes = (
         pages.select(host_of(F.col("url")).alias("host"), vote.asNondeterministic()("html").alias("path"))
-        .where(F.col("path").isNotNull())
+        .where(F.col("path").isNotNull() & (F.col("host") != ""))
         .groupBy("host", "path")
         .count()
     )

@@ -74,9 +74,11 @@ def maximal_segments(places: list[int], scores: list[float], other: float) -> li
 
     ``places`` and ``scores`` name the tokens with a score of their own; all tokens
     between them score ``other``, which is below zero. Runs in linear time: a stack
-    holds the segments found so far with the running totals before and after each.
+    holds the segments that may still join with later ones, with the running totals before
+    and after each, so that each segment is passed once.
     """
     found: list[tuple[int, int, float, float]] = []
+    passed: list[tuple[int, int, float, float]] = []
     total, last = 0.0, -1
     for place, score in zip(places, scores, strict=True):
         total += other * (place - last - 1)
@@ -86,15 +88,15 @@ def maximal_segments(places: list[int], scores: list[float], other: float) -> li
         start, low = place, before
         while True:
             # Segments that begin no lower can never join with anything later.
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= low:
-                j -= 1
-            if j < 0 or found[j][3] >= total:
+            while found and found[-1][2] >= low:
+                passed.append(found.pop())
+            if not found or found[-1][3] >= total:
                 found.append((start, place, low, total))
                 break
-            start, low = found[j][0], found[j][2]
-            del found[j:]
-    return [(start, end, high - low) for start, end, low, high in found]
+            start, _, low, _ = found.pop()
+            while passed and passed[-1][0] > start:  # inside the joined segment
+                passed.pop()
+    return [(start, end, high - low) for start, end, low, high in sorted(found + passed)]
 
 
 def passages(words: WordScores, text: str) -> tuple[list[tuple[int, int, float]], int]:

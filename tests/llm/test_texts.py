@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from zlib import crc32
 
 import numpy as np
@@ -161,3 +162,51 @@ def test_text_beside_the_largest_container_is_kept(spark):
     out = page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert len(out) == len(rows)
     assert {r.page_id: r.text for r in out} == {i: text.strip() for i, text in enumerate(cases.values())}
+
+
+STORY = "The lead of this made-up story goes on for a while, as stories do. " * 4
+
+
+@pytest.mark.parametrize("wrapper", ["no-sidebar", "has-sidebar", "content-sidebar-wrap", "ad-free", "elementor-widget-container", "comments-open"])
+def test_layout_names_do_not_hide_an_article(wrapper):
+    page = f"""<body><nav>Menu</nav><div class="{wrapper}"><article><h1>Head</h1><p>{STORY}</p></article><div class="sidebar">Popular</div></div>
+        <div id="comments"><article class="comment-body">First! {STORY * 3}</article></div><footer>Imprint</footer></body>"""
+    assert page_text.extract(page, []) == f"Head {STORY}".strip()
+
+
+def test_self_closed_and_unclosed_elements_swallow_nothing():
+    page = f"<body><main><header><h1>Top</h1></header><svg class='i'/><p>{STORY}<svg><title>icon</title></svg></p><button>More<p>The end</main></body>"
+    assert page_text.extract(page, []) == f"Top {STORY}More The end"
+
+
+def test_paths_of_a_host_reach_short_articles_but_no_block_named_by_id(spark):
+    page = "<body><div class='content-sidebar-wrap'><div><h1>Head</h1><p>{}</p></div><div id='sidebar'>{}</div></div></body>"
+    rows = [(i, "https://a.example/x", page.format(STORY, "Popular")) for i in range(5)] + [(9, "https://a.example/y", page.format("Short.", STORY))]
+    found = {r.page_id: r.text for r in page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[0] == f"Head {STORY}".strip() and found[9] == "Head Short."
+
+
+def test_all_toxic_segments_equal_a_repeated_search_for_the_best():
+    def best_first(scores, offset=0):
+        sums = [(sum(scores[a : b + 1]), a, b) for a in range(len(scores)) for b in range(a, len(scores))]
+        if not sums or max(sums)[0] <= 0:
+            return []
+        score, a, b = max(sums)
+        return [*best_first(scores[:a], offset), (offset + a, offset + b, round(score, 6)), *best_first(scores[b + 1 :], offset + b + 1)]
+
+    rng = random.Random(8)
+    for _ in range(300):
+        scores = [rng.uniform(-1, 1) if rng.random() < 0.6 else -0.25 for _ in range(rng.randrange(25))]
+        own = [(i, s) for i, s in enumerate(scores) if s != -0.25]
+        found = toxicity.maximal_segments([i for i, _ in own], [s for _, s in own], -0.25)
+        assert [(a, b, round(s, 6)) for a, b, s in found] == best_first(scores)
+
+
+def test_scanning_for_segments_takes_linear_time():
+    def seconds(n):
+        # Each segment ends lower than the one before, so none joins another.
+        start = time.process_time()
+        assert len(toxicity.maximal_segments(list(range(0, 3 * n, 3)), [1.0] * n, -1.0)) == n
+        return time.process_time() - start
+
+    assert seconds(200_000) < 2
