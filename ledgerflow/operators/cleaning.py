@@ -215,6 +215,13 @@ def shape_lines(lines: DataFrame, run_ts: dt.datetime | str | None = None, also:
     return conform_to_fact(enriched, also=also)
 
 
+def surviving_firsts(raw: DataFrame) -> DataFrame:
+    """The raw lines that cleaning each run date by itself keeps: one per id and run date at most."""
+    first = F.row_number().over(Window.partitionBy(KEY, "batch_date").orderBy("file_name", "line_no"))
+    firsts = raw.withColumn("__rank", first).where(F.col("__rank") == 1).drop("__rank")
+    return filter_completed(remove_invalid_amounts(firsts))
+
+
 def replayed_runs(raw: DataFrame, run_ts: dt.datetime | str | None = None) -> DataFrame:
     """The fact rows that cleaning and upserting every run date in turn would leave.
 
@@ -223,12 +230,7 @@ def replayed_runs(raw: DataFrame, run_ts: dt.datetime | str | None = None) -> Da
     one pass, however many runs there are. Null ids form one id. Both rankings keep one row
     per id and map partition before they shuffle.
     """
-    firsts = (
-        raw.withColumn("__rank", F.row_number().over(Window.partitionBy(KEY, "batch_date").orderBy("file_name", "line_no")))
-        .where(F.col("__rank") == 1).drop("__rank")
-    )
-    survivors = filter_completed(remove_invalid_amounts(firsts))
-    return shape_lines(keep_one_per_key(survivors, KEY, ["batch_date"], last=True), run_ts)
+    return shape_lines(keep_one_per_key(surviving_firsts(raw), KEY, ["batch_date"], last=True), run_ts)
 
 
 def latest_line_changes(raw: DataFrame, run_ts: dt.datetime | str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerflow import settings
 from ledgerflow.functions.text import normalize_status
 from ledgerflow.operators.cleaning import dedupe_keep_first, latest_row_per_id
-from ledgerflow.schema import ARRIVAL_ORDER, FACT_COLUMNS, RAW_COLUMNS
+from ledgerflow.schema import ARRIVAL_ORDER, FACT_COLUMNS, RAW_COLUMNS, TOTAL, empty_names_to_null
 
 KEY = "transaction_id"
 
@@ -73,6 +73,37 @@ def cleaning_rejects(raw: DataFrame) -> DataFrame:
     return found.withColumn("reason", reason).where(F.col("reason").isNotNull()).select("file_name", "line_no", KEY, "reason")
 
 
+def load_preview(fact: DataFrame, staged: DataFrame) -> DataFrame:
+    """What an upsert of the staged rows would change, one row per staged id (null ids form one).
+
+    ``action`` is ``insert``, ``same`` or ``update``; ``changed_columns`` names the columns,
+    in table order, in which at least one replaced row differs from the latest staged one;
+    ``amount_change`` is what the table's total amount gains. Nothing is written.
+    """
+    compared = [c for c in FACT_COLUMNS if c not in (KEY, "processed_at")]
+    latest = empty_names_to_null(latest_row_per_id(staged, order=("stage_seq",))).select(
+        F.struct(KEY).alias("staged_id"), F.struct(*compared).alias("new")
+    )
+    # As a struct, a null id equals a null id, so this stays a join on equal keys.
+    stored = fact.select(F.struct(KEY).alias("stored_id"), F.struct(*compared).alias("old"))
+    differs = lambda c: F.col("stored_id").isNotNull() & ~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}"))
+    joined = latest.join(stored, F.col("staged_id") == F.col("stored_id"), "left").groupBy("staged_id").agg(
+        F.count("stored_id").alias("replaced_rows"),
+        F.any_value("new.amount").alias("amount"),
+        F.coalesce(F.sum("old.amount"), F.lit(0)).alias("replaced_amount"),
+        F.array_compact(F.array(*[F.when(F.bool_or(differs(c)), F.lit(c)) for c in compared])).alias("changed_columns"),
+    )
+    action = (
+        F.when(F.col("replaced_rows") == 0, "insert")
+        .when((F.col("replaced_rows") == 1) & (F.size("changed_columns") == 0), "same")
+        .otherwise("update")
+    )
+    return joined.select(
+        f"staged_id.{KEY}", action.alias("action"), "replaced_rows", "changed_columns",
+        (F.col("amount") - F.col("replaced_amount")).cast(TOTAL).alias("amount_change"),
+    )
+
+
 LINE_FLAGS = {
     "null_merchant": lambda: F.col("merchant").isNull(),
     "null_category": lambda: F.col("category").isNull(),

@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from ledgerflow import settings
 from ledgerflow.functions.dates import ISO_DATE, US_DATE
-from ledgerflow.operators import cleaning, reports
-from ledgerflow.plans import warehouse
+from ledgerflow.operators import cleaning, history, reports
+from ledgerflow.plans import publish, warehouse
 from ledgerflow.schema import FACT_SCHEMA, PARTITION_COLUMNS
 
 KEY = "transaction_id"
@@ -83,6 +83,11 @@ def csv_writer(df: DataFrame):
     )
 
 
+def csv_reader(spark: SparkSession, schema: T.StructType):
+    """A reader of what :func:`csv_writer` wrote."""
+    return spark.read.schema(schema).option("header", True).option("escape", '"').option("enforceSchema", False)
+
+
 def write_staged_csv(df: DataFrame, path: str) -> None:
     """Write cleaned rows as CSV with a header, replacing what ``path`` held.
 
@@ -407,6 +412,35 @@ def report_job(
     return ReportResult(table_rows, files, kpis)
 
 
+def backfill_summary_reports(spark: SparkSession, raw: DataFrame, report_dir: str) -> DataFrame:
+    """Write the category summary of every past run date as its dated CSV output; returns all of them.
+
+    Each has the name that :func:`report_job` gives it and replaces an older one. All are
+    written first and then moved into place together, so a rerun gives the same files.
+    """
+    publish.recover(spark, report_dir)
+    folder = publish.new_folder(report_dir)
+    found = history.summary_by_run_date(raw)
+    named = found.withColumn("report_date", F.col("batch_date")).repartition("report_date").sortWithinPartitions("report_date", F.desc("total_volume"), "category")
+    csv_writer(named).partitionBy("report_date").csv(f"{folder}/new")
+    changes = [
+        (f"{folder}/new/{name}", f"{report_dir.rstrip('/')}/{REPORT_FILES['summary'].format(run_date=name.partition('=')[2])}")
+        for name in publish.subfolders(spark, f"{folder}/new")
+    ]
+    publish.publish(spark, folder, changes)
+    if not changes:
+        return found
+    schema = T.StructType([f for f in found.schema])
+    return csv_reader(spark, schema).csv([target for _, target in changes])
+
+
+def write_history(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
+    """Write every version of each transaction to ``path``, sorted by id within files; returns the table."""
+    versions = history.transaction_history(raw).sortWithinPartitions(KEY, "valid_from")
+    versions.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 REPORT_LIST_SCHEMA = "report string, file_name string, row_count bigint"
 
 

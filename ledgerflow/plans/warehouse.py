@@ -211,6 +211,35 @@ def merge_changes(spark: SparkSession, table: str, changes: DataFrame, work: str
         remove_own_folder(spark, work)
 
 
+def repair_keys(spark: SparkSession, table: str, work: str | None = None) -> tuple[int, DataFrame]:
+    """Leave one row per transaction id where the stored rows tell which one is right.
+
+    Of an id stored more than once, the rows of the last load (greatest ``processed_at``)
+    stay, equal ones once. Rows of that load that differ all stay: such ids are unresolved.
+    Null ids are never judged. Returns the table's row count and the unresolved ids. Only
+    the repeated ids are compared, and only months that hold them are written.
+    """
+    create_fact_table(spark, table)
+    work = work or work_path(spark, "repair")
+    try:
+        current = read_fact_table(spark, table)
+        repeated = current.where(F.col(KEY).isNotNull()).groupBy(F.col(KEY).alias("__key")).agg(
+            F.count(F.lit(1)).alias("__rows"), F.max("processed_at").alias("__last")
+        ).where(F.col("__rows") > 1)
+        same_id = F.col(KEY) == F.col("__key")
+        kept = _stage_with(current.join(repeated, same_id).where(F.col("processed_at") == F.col("__last")).select(*FACT_COLUMNS).distinct(), f"{work}/kept", [])
+        keys = kept.select(F.col(KEY).alias("__key")).distinct()
+        affected = _partitions(current.join(keys, same_id, "left_semi"))
+        if affected:
+            others = current.where(_partition_filter(affected)).join(keys, same_id, "left_anti")
+            publish_partitions(spark, table, others.unionByName(kept), affected, work)
+        after = read_fact_table(spark, table)
+        unresolved = after.where(F.col(KEY).isNotNull()).groupBy(KEY).count().where(F.col("count") > 1).select(KEY)
+        return after.count(), unresolved
+    finally:
+        remove_own_folder(spark, work)
+
+
 def replace_table(spark: SparkSession, table: str, rows: DataFrame, work: str | None = None) -> int:
     """Make ``rows`` the table's whole content, or leave it as it was; returns the row count."""
     create_fact_table(spark, table)

@@ -206,6 +206,11 @@ def cleaning_rejects(spark: SparkSession, root: str) -> DataFrame:
     return quality.cleaning_rejects(raw_lines(spark, root))
 
 
+def load_preview(spark: SparkSession, root: str) -> DataFrame:
+    """What loading all staged rows would change in the fact table."""
+    return quality.load_preview(fact_rows(spark, root), staged_rows(spark, root))
+
+
 def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_arrival_profile(raw_lines(spark, root))
 
@@ -344,3 +349,13 @@ def bucketed_fact_rewrite(
     """Rewrite the fact table in buckets by transaction id; return its rows with their bucket."""
     bucketed.bucketed_rewrite(spark, fact_rows(spark, root), name, work_path(spark, "bucketed"), buckets)
     return bucketed.with_buckets(spark.table(name), buckets)
+
+
+def transaction_history(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write every version of each transaction as a table, and return it."""
+    return jobs.write_history(spark, raw_lines(spark, root), path or f"{work_path(spark, 'history')}/txn_history")
+
+
+def summary_report_backfill(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
+    """Write the category summary report of every past run date; return the rows of all."""
+    return jobs.backfill_summary_reports(spark, raw_lines(spark, root), report_dir or work_path(spark, "past_reports"))
