@@ -134,9 +134,13 @@ def learn_languages(documents: DataFrame, documents_per_language: int = 600, win
     each whole text. Returns None where no document is labelled.
     """
     labelled = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    order = F.xxhash64("doc_id")
+    rank = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy(order, "doc_id"))
     chosen = (
-        labelled.select("doc_id", "lang").withColumn("place", rank).where(F.col("place") <= documents_per_language)
+        labelled.select("doc_id", "lang")
+        # First within parts of a language, so that a common one is no single task's work.
+        .withColumn("part", F.pmod(order, F.lit(64))).withColumn("place", rank("lang", "part")).where(F.col("place") <= documents_per_language)
+        .withColumn("place", rank("lang")).where(F.col("place") <= documents_per_language)
         .select(F.col("doc_id").alias("sample_id"), F.col("lang").alias("sample_lang"))
     )
     step = F.greatest(F.length("text") / windows_per_document, F.lit(WINDOW))

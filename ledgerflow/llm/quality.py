@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.samples import labelled_texts, runs
@@ -153,12 +153,18 @@ def fit(texts: list[str], labels: np.ndarray, steps: int = 150, ridge: float = 2
     return field
 
 
-def learn_quality(documents: DataFrame, labels: DataFrame, max_documents: int = 4000) -> LineField | None:
+def learn_quality(
+    documents: DataFrame, labels: DataFrame, max_documents: int = 4000, max_text: int = 250_000, max_characters: int = 50_000_000
+) -> LineField | None:
     """Fit the field to at most ``max_documents`` documents with a 0/1 ``quality`` label.
 
+    The fit runs on the driver. So it leaves out texts of over ``max_text`` characters, and
+    stops at ``max_characters`` in all, taking texts in the order of a hash of the id.
     Returns None where no document is labelled.
     """
-    rows = labelled_texts(documents, labels, "quality", max_documents).toPandas().sort_values(["doc_id", "text"])
+    sample = labelled_texts(documents, labels, "quality", max_documents).where(F.length("text") <= max_text)
+    so_far = F.sum(F.length("text")).over(Window.orderBy(F.xxhash64("doc_id"), "doc_id", "text").rowsBetween(Window.unboundedPreceding, 0))
+    rows = sample.withColumn("so far", so_far).where(F.col("so far") <= max_characters).drop("so far").toPandas().sort_values(["doc_id", "text"])
     if rows.empty:
         return None
     return fit(rows["text"].tolist(), rows["label"].to_numpy(np.int64))

@@ -57,7 +57,7 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors, by inner product in 64ths, of every twentieth vector."""
-    whole = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.when(F.abs(x) < 2.0**50, F.floor(64 * x).cast("double")).otherwise(x))
+    whole = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.when(F.abs(x) < 2.0**50, F.floor(64 * x).cast("double")).otherwise(64 * x))
     vectors = _table(spark, root, "embeddings").withColumn("embedding", whole)
     found = vector_search.nearest(vectors, F.col("vec_id") % 20 == 0, 20)
     return found.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))

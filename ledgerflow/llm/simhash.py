@@ -121,10 +121,16 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int
 
 
 def keep_one_each(documents: DataFrame, shingle_words: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``documents`` whose ``doc_id`` is the smallest of their near-duplicate group.
+    """The rows of ``documents`` whose ``doc_id``, a whole number, is the smallest of their near-duplicate group.
 
-    Columns stay as they are, whatever their names. Rows with a null ``doc_id`` can
-    stand for no group and go.
+    Columns stay as they are, whatever their names. A row without ``doc_id`` stands for its
+    group where no row has one; of equal texts without ids one row stays.
     """
-    first = near_duplicates(documents, shingle_words, max_bits).where("doc_id = component_id").select(F.col("doc_id").alias("kept doc_id")).distinct()
-    return documents.join(first, documents.doc_id == first["kept doc_id"], "left_semi")
+    unnamed = F.col("doc_id").isNull()
+    # Above all real ids, and the same for equal texts.
+    stand_in = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 3)
+    named = documents.withColumn("group name", F.coalesce(F.col("doc_id").cast("long"), stand_in))
+    groups = near_duplicates(named.select(F.col("group name").alias("doc_id"), "text"), shingle_words, max_bits)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept name")).distinct()
+    kept = named.join(first, F.col("group name") == F.col("kept name"), "left_semi")
+    return kept.where(~unnamed).unionByName(kept.where(unnamed).dropDuplicates(["group name"])).drop("group name")
