@@ -131,6 +131,6 @@ def keep_one_each(documents: DataFrame, shingle_words: int = 3, max_bits: int =
     stand_in = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 3)
     named = documents.withColumn("group name", F.coalesce(F.col("doc_id").cast("long"), stand_in))
     groups = near_duplicates(named.select(F.col("group name").alias("doc_id"), "text"), shingle_words, max_bits)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept name")).distinct()
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept name")).distinct().checkpoint()
     kept = named.join(first, F.col("group name") == F.col("kept name"), "left_semi")
     return kept.where(~unnamed).unionByName(kept.where(unnamed).dropDuplicates(["group name"])).drop("group name")
