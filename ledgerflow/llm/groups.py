@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
@@ -63,3 +64,24 @@ def compare(rows: DataFrame, key: str, work: Callable[[pd.DataFrame], pd.DataFra
             yield work(pd.concat(waiting, ignore_index=True))
 
     return rows.repartition(*columns).sortWithinPartitions(*columns).mapInPandas(run, schema)
+
+
+def narrowed(vector: Column) -> list[Column]:
+    """A vector of finite doubles in the smallest type that holds it exactly: ``bytes``, ``floats`` or ``doubles``.
+
+    The other two are null. Vectors that meet many others are sent many times, so this
+    saves most of what is shuffled.
+    """
+    whole = F.forall(vector, lambda x: (F.abs(x) <= 127) & (F.rint(x) == x))
+    single = F.forall(vector, lambda x: x.cast("float").cast("double") == x)
+    return [
+        F.when(whole, vector.cast("array<tinyint>")).alias("bytes"),
+        F.when(~whole & single, vector.cast("array<float>")).alias("floats"),
+        F.when(~whole & ~single, vector).alias("doubles"),
+    ]
+
+
+def widened(rows: pd.DataFrame) -> np.ndarray:
+    """The vectors that :func:`narrowed` sent, as one array of doubles."""
+    vectors = rows["bytes"].where(rows["bytes"].notna(), rows["floats"].where(rows["floats"].notna(), rows["doubles"]))
+    return np.stack(vectors.to_numpy()).astype(np.float64)

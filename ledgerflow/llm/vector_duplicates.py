@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import Forest, components
-from ledgerflow.llm.groups import compare, tiled
+from ledgerflow.llm.groups import compare, narrowed, tiled, widened
 
-TILE = 2048
+TILE = 8192
 STRIP = 512
 LEVELS = 127
 
@@ -74,7 +74,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
     def link(batch: pd.DataFrame) -> pd.DataFrame:
         parts = []
         for (_, one, two), tile in batch.groupby(["group", "one", "two"], sort=False):
-            units = np.stack(tile["vector"].to_numpy())
+            units = widened(tile)
             largest = np.abs(units).max(axis=1, keepdims=True)  # keeps squares of extreme values finite
             units = units / largest
             units /= np.linalg.norm(units, axis=1, keepdims=True)
@@ -92,7 +92,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
         return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=["node", "links", "b"])
 
     kind = vectors.schema["vec_id"].dataType.simpleString()
-    found = compare(tiled(distinct, "group", "node", TILE), "group", link, f"node {kind}, links long, b {kind}").checkpoint()
+    sent = distinct.select("group", "node", "copies", *narrowed(F.col("vector")))
+    found = compare(tiled(sent, "group", "node", TILE), "group", link, f"node {kind}, links long, b {kind}").checkpoint()
     reached = components(found.select(F.col("node").alias("a"), "b"))
     classes = (
         distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")

@@ -13,10 +13,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.groups import compare
+from ledgerflow.llm.groups import compare, narrowed, widened
 
-SEGMENTS = (4, 16)
-QUERY_BLOCK, CANDIDATE_BLOCK, STRIP = 2048, 16_384, 64
+SEGMENTS = (4, 16, 32)
+PROBES = 16  # times k: candidates computed first at each level, to know what scores to reach
+FEW = 0.05  # share of the pairs
+QUERY_BLOCK, CANDIDATE_BLOCK, STRIP = 16_384, 16_384, 64
 
 
 def segment_statistics(rows: np.ndarray, segments: int) -> np.ndarray:
@@ -39,6 +41,27 @@ def best(scores: np.ndarray, k: int) -> np.ndarray:
     return np.concatenate([above, ties])
 
 
+def prune(queries: np.ndarray, rows: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]], possible: np.ndarray, k: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the candidates that some query still needs, and which query needs which of them.
+
+    A candidate stays for a query unless a level's bound keeps it out of the query's best
+    ``k``. Every level first computes its most promising candidates, so that later
+    bounds have a higher score to reach. ``possible`` marks the pairs to begin with.
+    """
+    alive, reach = np.arange(len(rows)), np.full(len(queries), -np.inf)
+    for ours, theirs in levels:
+        bound = np.where(possible, ours @ theirs[alive].T, -np.inf)
+        if len(alive) > PROBES * k:
+            first = np.argpartition(-bound, PROBES * k, axis=1)[:, : PROBES * k]
+            scores = np.einsum("qd,qpd->qp", queries, rows[alive[first]])
+            scores[~np.take_along_axis(possible, first, axis=1)] = -np.inf
+            reach = np.maximum(reach, np.partition(scores, -k, axis=1)[:, -k])
+        possible = possible & (bound + slack >= reach[:, None])
+        needed = possible.any(axis=0)
+        alive, possible = alive[needed], possible[:, needed]
+    return alive, possible
+
+
 def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> pd.DataFrame:
     """Each query's best ``k`` of the given candidates; ``ids`` ascend."""
     levels = [(segment_statistics(queries, n), segment_statistics(rows, n)) for n in SEGMENTS]
@@ -47,22 +70,16 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ro
     found = []
     for start in range(0, len(order), STRIP):
         strip = order[start : start + STRIP]
-        bound = levels[0][0][strip] @ levels[0][1].T
-        # The most promising candidates give each query a score that others have to reach.
-        first = np.unique(np.argpartition(-bound, min(4 * k, len(rows) - 1), axis=1)[:, : 4 * k])
-        sure = queries[strip] @ rows[first].T
-        sure[query_ids[strip][:, None] == ids[first]] = -np.inf
-        reach = np.partition(sure, -k, axis=1)[:, -k] if len(first) >= k else np.full(len(strip), -np.inf)
-        alive = np.flatnonzero((bound + slack >= reach[:, None]).any(axis=0))
-        for ours, theirs in levels[1:]:
-            bound = ours[strip] @ theirs[alive].T
-            alive = alive[(bound + slack >= reach[:, None]).any(axis=0)]
-        scores = queries[strip] @ rows[alive].T
-        scores[query_ids[strip][:, None] == ids[alive]] = -np.inf
-        for query, row in zip(query_ids[strip], scores, strict=True):
-            at = best(row, k)
-            found.append(pd.DataFrame({"query_id": query, "vec_id": ids[alive[at]], "score": row[at]}))
-    return pd.concat(found, ignore_index=True)
+        others = query_ids[strip][:, None] != ids
+        alive, possible = prune(queries[strip], rows, [(ours[strip], theirs) for ours, theirs in levels], others, k, slack)
+        # One product for all queries costs less than picking each one's candidates, unless few are left.
+        together = queries[strip] @ rows[alive].T if np.count_nonzero(possible) > FEW * possible.size else None
+        for i, query in enumerate(strip):
+            left = np.flatnonzero(possible[i])
+            scores = rows[alive[left]] @ queries[query] if together is None else together[i, left]
+            at = best(scores, k)
+            found.append((np.full(len(at), query_ids[query]), ids[alive[left[at]]], scores[at]))
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
@@ -79,7 +96,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     rows = (
         vectors.select("vec_id", vector.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
         .where(F.col("vec_id").isNotNull() & F.forall("vector", finite) & (F.size("vector") > 0))
-        .withColumn("size", F.size("vector"))
+        .select("vec_id", "asks", F.size("vector").alias("size"), *narrowed(F.col("vector")))
     )
     counts = rows.agg(F.count("*").alias("all"), F.count_if("asks").alias("asking")).first()
     blocks, query_blocks = -(-counts["all"] // CANDIDATE_BLOCK) or 1, -(-counts["asking"] // QUERY_BLOCK) or 1
@@ -95,7 +112,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
             asks = group["asks"].to_numpy(bool)
             queries, others = group[asks], group[~asks].sort_values("vec_id")
             if len(queries) and len(others):
-                parts.append(search_block(queries["vec_id"].to_numpy(), np.stack(queries["vector"]), others["vec_id"].to_numpy(), np.stack(others["vector"]), k))
+                parts.append(search_block(queries["vec_id"].to_numpy(), widened(queries), others["vec_id"].to_numpy(), widened(others), k))
         return pd.concat(parts[1:] or parts, ignore_index=True)
 
     kind = vectors.schema["vec_id"].dataType.simpleString()
