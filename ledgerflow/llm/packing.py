@@ -3,12 +3,13 @@
 A document longer than a window fills whole windows first. What is left goes, in
 order of arrival, to the fill level that keeps the sum of squared counts of partly
 filled windows smallest; one array holds these counts. When a partition ends, the
-windows still open are joined and cut anew: into full windows, and a rest in lengths
-that are powers of two, which need no padding.
+fullest windows still open stay as they are and take in the ids of the emptiest. What
+the last window holds is cut into lengths that are powers of two, which need no padding.
 """
 
 import os
 import re
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -93,6 +94,19 @@ class Piece:
         return Piece(self.doc_id, self.start, head, self.doc_tokens), Piece(self.doc_id, self.start + at, tail, self.doc_tokens)
 
 
+def take(pieces: list[Piece], room: int) -> list[Piece]:
+    """Remove up to ``room`` ids from the end of ``pieces``, cutting the piece that does not fit."""
+    taken = []
+    while room and pieces:
+        piece = pieces.pop()
+        if len(piece) > room:
+            piece, tail = piece.cut(room)
+            pieces.append(tail)
+        taken.append(piece)
+        room -= len(piece)
+    return taken
+
+
 @dataclass
 class Packer:
     """Windows being filled. ``counts[n]`` is the number of open windows that hold ``n`` ids."""
@@ -131,22 +145,22 @@ class Packer:
             self.counts[level + size] += 1
 
     def rest(self) -> Iterator[list[Piece]]:
-        """Join the open windows, fullest first, and cut them so that nothing needs padding."""
-        pieces = [p for level in sorted(self.open, reverse=True) for window in self.open[level] for p in window]
-        left = sum(map(len, pieces))
-        pieces.reverse()
-        while left:
-            room = self.window if left >= self.window else 1 << (left.bit_length() - 1)
-            left -= room
-            sequence = []
-            while room:
-                piece = pieces.pop()
-                if len(piece) > room:
-                    piece, tail = piece.cut(room)
-                    pieces.append(tail)
-                sequence.append(piece)
-                room -= len(piece)
-            yield sequence
+        """Fill the fullest open windows with what the emptiest hold; cut the last ids into lengths that need no padding."""
+        windows = deque(window for level in sorted(self.open) for window in self.open[level])
+        moved: list[Piece] = []  # the last one goes first
+        while windows:
+            filled = windows.pop()
+            room = self.window - sum(map(len, filled))
+            while room and (moved or windows):
+                moved = moved or windows.popleft()[::-1]
+                filled += take(moved, room)
+                room = self.window - sum(map(len, filled))
+            if room:
+                moved = filled[::-1]
+            else:
+                yield filled
+        while moved:
+            yield take(moved, 1 << (sum(map(len, moved)).bit_length() - 1))
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int = 1, window: int = WINDOW, with_ids: bool = True) -> DataFrame:
