@@ -28,19 +28,21 @@ MAX_BROADCAST_TEMPLATES = 200_000
 OWN_SHARE = 0.25  # of a document's lines; with fewer of its own it is a copy
 
 
-def _tokens(line: Column) -> Column:
-    return F.split(F.regexp_replace(F.trim(line), r"\d+", "#"), " ")
+def _digests(tokens: Column) -> Column:
+    """What a line's templates are made of: its number of tokens, and a hash of its branch and of each quarter."""
+    count = F.size(tokens)
+    width = F.ceil((count - LEADING) / QUARTERS).cast("int")
+    parts = [F.slice(tokens, 1, LEADING), *(F.slice(tokens, LEADING + 1 + i * width, width) for i in range(QUARTERS))]
+    hashes = F.when(count >= MIN_GENERALISED_TOKENS, F.array(*map(F.xxhash64, parts))).otherwise(F.array(F.xxhash64(tokens)))
+    return F.struct(count.alias("count"), (F.get(tokens, F.lit(0)) != "").alias("filled"), hashes.alias("parts"), _ends(tokens).alias("ends"))
 
 
-def _templates(tokens: Column) -> Column:
+def _templates(line: Column) -> Column:
     """Hashes of every template that a line belongs to, its own wording first."""
-    count = F.size(tokens)
-    width = F.ceil((count - LEADING) / QUARTERS).cast("int")
-    quarters = [F.slice(tokens, LEADING + 1 + i * width, width) for i in range(QUARTERS)]
-    branch = F.slice(tokens, 1, LEADING)
-    own = F.xxhash64(F.lit(-1), tokens)
-    open_ones = [F.xxhash64(F.lit(i), count, branch, *(q for j, q in enumerate(quarters) if j != i)) for i in range(QUARTERS)]
-    return F.when(count >= MIN_GENERALISED_TOKENS, F.array(own, *open_ones)).otherwise(F.array(own))
+    own = F.xxhash64(F.lit(-1), line["count"], line.parts)
+    part = lambda i: F.get(line.parts, F.lit(i))
+    open_ones = [F.xxhash64(F.lit(i), line["count"], *(part(j) for j in range(QUARTERS + 1) if j != i)) for i in range(1, QUARTERS + 1)]
+    return F.when(line["count"] >= MIN_GENERALISED_TOKENS, F.array(own, *open_ones)).otherwise(F.array(own))
 
 
 def _ends(tokens: Column) -> Column:
@@ -51,8 +53,10 @@ def _ends(tokens: Column) -> Column:
 
 def template_lines(documents: DataFrame) -> DataFrame:
     """``(doc_id, text_hash, lines)``: ``line_no``, ``templates`` and ``ends`` of each line that is not blank."""
-    tokens = F.transform(F.split("text", "\n"), _tokens)
-    parsed = F.transform(tokens, lambda t, i: F.struct(i.alias("line_no"), F.when(F.array_join(t, "") != "", _templates(t)).alias("templates"), _ends(t).alias("ends")))
+    general = F.regexp_replace("text", r"\d+", "#")
+    # Each step is a transform of its own, so that what the next one uses often is computed once.
+    tokens = F.transform(F.split(general, "\n"), lambda line: F.split(F.trim(line), " "))
+    parsed = F.transform(F.transform(tokens, _digests), lambda line, i: F.struct(i.alias("line_no"), F.when(line.filled, _templates(line)).alias("templates"), line.ends.alias("ends")))
     return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.filter(parsed, lambda line: line.templates.isNotNull()).alias("lines"))
 
 
