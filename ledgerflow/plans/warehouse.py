@@ -93,7 +93,7 @@ def _partition_dir(table: str, part: Partition) -> str:
 
 
 CLUSTER_ORDER = [*PARTITION_COLUMNS, "category", "date", KEY]
-ROWS_PER_FILE = 8_000_000  # about 160 MB
+ROWS_PER_FILE = 1_000_000  # one task sorts the rows of a file, about 250 MB in memory
 
 
 def _stage(df: DataFrame, path: str) -> tuple[DataFrame, set[Partition], int]:

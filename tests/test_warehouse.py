@@ -166,3 +166,8 @@ def test_reload_moves_the_null_partition_row_out(spark, scratch):
     warehouse.upsert_rows(spark, table, batch)
     got = {(r.transaction_id, r.date) for r in warehouse.read_fact_table(spark, table).collect()}
     assert got == {("X", DEC2), ("Y", DEC1)}
+
+
+def test_a_large_table_is_written_by_many_tasks(spark):
+    rows = fact_frame(spark, [fact_row(f"T{i:03d}") for i in range(100)])
+    assert warehouse.clustered(rows, rows=8_000_000).rdd.getNumPartitions() == 8
