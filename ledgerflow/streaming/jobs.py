@@ -15,15 +15,16 @@ the first time.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerflow.functions.money import money_average, money_share_pct
 from ledgerflow.operators import cleaning, quality
-from ledgerflow.plans import warehouse
+from ledgerflow.plans import publish, warehouse
 from ledgerflow.schema import (
     ARRIVAL_ORDER,
     FACT_COLUMNS,
@@ -33,10 +34,14 @@ from ledgerflow.schema import (
     TOTAL,
     conform_to_fact,
 )
+from ledgerflow.session import RECOMMENDED_CONF
 from ledgerflow.sources import landing
 
 KEY = "transaction_id"
 EPOCH = "epoch"
+FILES = "files"
+
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 LANDING_SCHEMA = T.StructType(
     [
@@ -67,6 +72,20 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     return query
 
 
+def _start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream that keeps its state on local disk rather than the heap, unless the session chose a store.
+
+    A stream takes over the session's settings when it starts, so the session gets its own back at once.
+    """
+    if spark.conf.get(STATE_PROVIDER, None) is not None:
+        return writer.start()
+    spark.conf.set(STATE_PROVIDER, RECOMMENDED_CONF[STATE_PROVIDER])
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(STATE_PROVIDER)
+
+
 def _epoch_dir(root: str, epoch_id: int) -> str:
     return f"{root}/{EPOCH}={epoch_id}"
 
@@ -132,14 +151,13 @@ def stream_clean_ingest(
         cleaned = conform_to_fact(cleaning.enrich_transactions(steps, run_ts=ran_at))
         cleaned.write.mode("overwrite").parquet(_epoch_dir(rows_root, epoch_id))
 
-    query = (
+    writer = (
         firsts.writeStream.outputMode("update")
         .foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
-    return _run(query, wait)
+    return _run(_start_with_state_on_disk(spark, writer), wait)
 
 
 def cleaned_stream_rows(spark: SparkSession, output: str) -> DataFrame:

@@ -116,3 +116,11 @@ def test_totals_count_an_epoch_written_again_once(spark, scratch):
         streams.stream_category_totals(spark, out, totals, ckpt)
         row = streams.latest_totals(spark, totals).first()
         assert (row.transaction_count, row.total_volume) == (1, Decimal("5.00"))
+
+
+def test_ids_seen_are_kept_on_disk_and_the_session_keeps_its_settings(spark, scratch):
+    before = spark.conf.get(streams.STATE_PROVIDER, None)
+    src = land(spark, f"{scratch}/src", raw_batches(spark)[:1])
+    query = streams.stream_clean_ingest(spark, f"{src}/*", f"{scratch}/out", f"{scratch}/ckpt")
+    assert "rocksdb" in str(query.lastProgress["stateOperators"][0]["customMetrics"]).lower()
+    assert spark.conf.get(streams.STATE_PROVIDER, None) == before
