@@ -181,23 +181,25 @@ def stream_category_totals(
     """Running per-category totals of the cleaned stream, published after each micro-batch.
 
     ``{totals}/sums`` holds one small set of category sums for each epoch of the
-    cleaned rows. A micro-batch only says which of these epochs have new files; their
-    sums are computed again from all their rows and replaced. An epoch that the
-    cleaning stream wrote again after a stop therefore counts once. The totals over
-    all epochs are published as ``{totals}/published/epoch=<id>``.
+    cleaned rows, with a mark of the files they were summed from. A micro-batch only says
+    which of these epochs have new files. Unless the mark says that all files of an epoch
+    are in already, its sums are computed again from all its rows and replaced. So an epoch
+    is summed once, however many micro-batches its files are spread over, and counts once
+    when the cleaning stream wrote it again after a stop. The totals over all epochs are
+    published as ``{totals}/published/epoch=<id>``.
     """
     root, sums_root = f"{cleaned_output}/rows", f"{totals}/sums"
     schema = T.StructType(FACT_SCHEMA.fields + [T.StructField(EPOCH, T.LongType())])
 
-    def publish(batch: DataFrame, epoch_id: int) -> None:
+    def publish_totals(batch: DataFrame, epoch_id: int) -> None:
         bs = batch.sparkSession
-        changed = [_epoch_dir(root, r[0]) for r in batch.select(EPOCH).distinct().collect()]
+        found = {r[0]: _files_mark(bs, _epoch_dir(root, r[0])) for r in batch.select(EPOCH).distinct().collect()}
+        summed = _summed_files(bs, sums_root)
+        changed = {epoch: mark for epoch, mark in found.items() if summed.get(epoch) != mark}
         if changed:
-            rows = bs.read.schema(schema).option("basePath", root).parquet(*changed)
-            sums = rows.groupBy(EPOCH, "category").agg(
-                F.count(F.lit(1)).alias("transaction_count"),
-                *[F.sum(amount).cast(TOTAL).alias(name) for name, amount in SUMMED.items()],
-            )
+            rows = bs.read.schema(schema).option("basePath", root).parquet(*[_epoch_dir(root, e) for e in changed])
+            marks = F.create_map(*[F.lit(v) for pair in changed.items() for v in pair])
+            sums = epoch_sums(rows).withColumn(FILES, marks[F.col(EPOCH)])
             (
                 sums.repartition(EPOCH).write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic").partitionBy(EPOCH).parquet(sums_root)
@@ -226,7 +228,7 @@ def stream_category_totals(
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("ignoreMissingFiles", True)
         .parquet(root)
-        .writeStream.foreachBatch(publish)
+        .writeStream.foreachBatch(publish_totals)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -234,6 +236,29 @@ def stream_category_totals(
     return _run(query, wait)
 
 
+def epoch_sums(rows: DataFrame) -> DataFrame:
+    """The category sums of each epoch in ``rows``."""
+    return rows.groupBy(EPOCH, "category").agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        *[F.sum(amount).cast(TOTAL).alias(name) for name, amount in SUMMED.items()],
+    )
+
+
+def _files_mark(spark: SparkSession, folder: str) -> str:
+    """A short text that changes when ``folder`` gets other files; files written again have new names."""
+    fs, path = publish.file_system(spark, folder)
+    names = sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
+    return hashlib.sha256("\n".join(names).encode()).hexdigest()
+
+
+def _summed_files(spark: SparkSession, sums_root: str) -> dict[int, str]:
+    """The mark of the files that each epoch's sums were computed from."""
+    if not warehouse.path_exists(spark, sums_root):
+        return {}
+    schema = T.StructType([T.StructField(FILES, T.StringType()), T.StructField(EPOCH, T.LongType())])
+    return {r[EPOCH]: r[FILES] for r in spark.read.schema(schema).parquet(sums_root).distinct().collect()}
+
+
 #: The summed columns of the totals, and what each sums.
 SUMMED = {"total_volume": "amount", "total_fees": "fee_amount", "net_volume": "net_amount"}
 

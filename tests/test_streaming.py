@@ -118,6 +118,18 @@ def test_totals_count_an_epoch_written_again_once(spark, scratch):
         assert (row.transaction_count, row.total_volume) == (1, Decimal("5.00"))
 
 
+def test_totals_sum_an_epoch_once_however_its_files_are_spread(spark, scratch, monkeypatch):
+    out, totals = f"{scratch}/out", f"{scratch}/totals"
+    rows = fact_frame(spark, [fact_row(f"T{i}", "5.00") for i in range(6)])
+    rows.repartition(3, "transaction_id").write.option("maxRecordsPerFile", 1).parquet(f"{out}/rows/epoch=0")
+    summed, epoch_sums = [], streams.epoch_sums
+    monkeypatch.setattr(streams, "epoch_sums", lambda df: summed.append(1) or epoch_sums(df))
+    streams.stream_category_totals(spark, out, totals, f"{scratch}/ckpt", max_files_per_trigger=2)
+    row = streams.latest_totals(spark, totals).first()
+    assert (row.transaction_count, row.total_volume) == (6, Decimal("30.00"))
+    assert len(summed) == 1
+
+
 def test_ids_seen_are_kept_on_disk_and_the_session_keeps_its_settings(spark, scratch):
     before = spark.conf.get(streams.STATE_PROVIDER, None)
     src = land(spark, f"{scratch}/src", raw_batches(spark)[:1])
