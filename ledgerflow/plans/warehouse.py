@@ -101,6 +101,8 @@ def _stage(df: DataFrame, path: str) -> tuple[DataFrame, set[Partition], int]:
 
     The partitions and the row count are gathered while the rows are written (an
     observed ``collect_set``, at most one entry per month), so they cost no extra pass.
+    Staged rows are read once and whole, so they are not laid out by month: that would
+    sort all rows of a task in memory and write a file for each of its months.
     """
     spark = df.sparkSession
     seen = Observation("staged_partitions")
@@ -109,7 +111,7 @@ def _stage(df: DataFrame, path: str) -> tuple[DataFrame, set[Partition], int]:
         F.collect_set(F.struct(*[F.col(c) for c in PARTITION_COLUMNS])).alias("parts"),
         F.count(F.lit(1)).alias("rows"),
     )
-    observed.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(path)
+    observed.write.mode("overwrite").parquet(path)
     metrics = seen.get
     parts = {(p[0], p[1]) for p in metrics["parts"]}
     return read_fact_table(spark, path), parts, metrics["rows"]

@@ -171,3 +171,11 @@ def test_reload_moves_the_null_partition_row_out(spark, scratch):
 def test_a_large_table_is_written_by_many_tasks(spark):
     rows = fact_frame(spark, [fact_row(f"T{i:03d}") for i in range(100)])
     assert warehouse.clustered(rows, rows=8_000_000).rdd.getNumPartitions() == 8
+
+
+def test_staging_writes_one_file_per_task_however_many_months(spark, scratch):
+    rows = [fact_row(f"T{m}", date=dt.date(2024, m, 5)) for m in range(1, 13)]
+    staged, parts, count = warehouse._stage(fact_frame(spark, rows).coalesce(1), f"{scratch}/staged")
+    assert len(staged.inputFiles()) == 1
+    assert len(parts) == count == 12
+    assert rows_of(staged) == rows_of(fact_frame(spark, rows))
