@@ -21,6 +21,8 @@ UNICODE_WHITESPACE = (
 
 # Splits a text into maximal runs of letters and maximal runs of non-letters.
 _LETTER_RUNS = r"\p{L}+|\P{L}+"
+# Texts in which a word can only start after a space.
+_PLAIN_WORDS = "^[A-Za-z ]*$"
 
 
 def strip_whitespace(c: Column) -> Column:
@@ -38,11 +40,14 @@ def title_case(c: Column) -> Column:
     Digits, punctuation and spaces are kept and each start a new word, so
     ``o'neil-smith`` gives ``O'Neil-Smith`` and ``9th co`` gives ``9Th Co``.
     Spark's ``initcap`` only starts a word after a space, so the text is split
-    into letter and non-letter runs and each run is capitalised on its own.
+    into letter and non-letter runs and each run is capitalised on its own. Most names
+    are plain words and spaces; ``initcap`` gives the same for these in far less time.
     """
     pieces = F.regexp_extract_all(c, F.lit(_LETTER_RUNS), 0)
-    return F.when(c.isNull(), F.lit(None)).otherwise(
-        F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
+    return (
+        F.when(c.isNull(), F.lit(None))
+        .when(c.rlike(_PLAIN_WORDS), F.initcap(c))
+        .otherwise(F.array_join(F.transform(pieces, lambda p: F.initcap(p)), ""))
     )
 
 
