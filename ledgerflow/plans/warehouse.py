@@ -94,6 +94,7 @@ def _partition_dir(table: str, part: Partition) -> str:
 
 CLUSTER_ORDER = [*PARTITION_COLUMNS, "category", "date", KEY]
 ROWS_PER_FILE = 1_000_000  # one task sorts the rows of a file, about 250 MB in memory
+APPEND_SLICES = 200  # up to so many, Spark shuffles rows without holding them in memory
 
 
 def _stage(df: DataFrame, path: str) -> tuple[DataFrame, set[Partition], int]:
@@ -284,11 +285,17 @@ def replace_date(
 
 
 def append_rows(spark: SparkSession, table: str, batch: DataFrame) -> int:
-    """Append ``batch`` to the table's year and month partitions, replacing nothing."""
+    """Append ``batch`` to the table's year and month partitions, replacing nothing.
+
+    Rows of a month and category are brought together, and large groups are split, so that
+    files are few and one task does not sort all it has read.
+    """
     create_fact_table(spark, table)
-    # Sorted within each task (no shuffle), so appended files are grouped by
-    # partition and category and ordered by date.
-    rows = conform_to_fact(batch, blank_as_null=False).sortWithinPartitions(*CLUSTER_ORDER)
+    rows = (
+        conform_to_fact(batch, blank_as_null=False)
+        .hint("rebalance", APPEND_SLICES, *PARTITION_COLUMNS, "category")
+        .sortWithinPartitions(*CLUSTER_ORDER)
+    )
     rows.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(table)
     return table_row_count(spark, table)
 

@@ -179,3 +179,15 @@ def test_staging_writes_one_file_per_task_however_many_months(spark, scratch):
     assert len(staged.inputFiles()) == 1
     assert len(parts) == count == 12
     assert rows_of(staged) == rows_of(fact_frame(spark, rows))
+
+
+def test_an_appended_batch_is_sorted_by_many_tasks_however_it_is_stored(spark, scratch):
+    rows = [fact_row(f"T{m}", date=dt.date(2024, m, 5)) for m in range(1, 13)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else so few rows are one task's work
+    try:
+        warehouse.append_rows(spark, f"{scratch}/fact", fact_frame(spark, rows).coalesce(1))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    appended = warehouse.read_fact_table(spark, f"{scratch}/fact")
+    assert len({file.rpartition("/part-")[2].partition("-")[0] for file in appended.inputFiles() if "_month=" in file}) > 6
+    assert rows_of(appended) == rows_of(fact_frame(spark, rows))
